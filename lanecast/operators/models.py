@@ -11,19 +11,11 @@ forests and boosted trees over the cached, assembled training fold.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,6 +218,8 @@ BOOSTING_MIN_LEAF = 20
 # Depth 5 gives at most 32 leaves, the closest depth limit to a 31-leaf tree.
 BOOSTING_DEPTH = 5
 BOOSTING_BINS = 255
+# Memory for split statistics per task; deep trees need many nodes per pass.
+TREE_MEMORY_MB = 1024
 
 
 @dataclass
@@ -265,7 +259,8 @@ def fit_random_forest(train: DataFrame, names: list[str], setting: str = "defaul
     est = RandomForestRegressor(
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_raw_prediction",
         numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="all",
-        bootstrap=True, subsamplingRate=1.0, maxBins=64, seed=SEED, checkpointInterval=10,
+        bootstrap=True, subsamplingRate=1.0, maxBins=32, seed=SEED, checkpointInterval=10,
+        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
     return _fit_tree(train, names, est)
 
@@ -281,6 +276,7 @@ def fit_randomized_forest(train: DataFrame, names: list[str], setting: str = "de
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_raw_prediction",
         numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="onethird",
         bootstrap=False, maxBins=32, seed=SEED, checkpointInterval=10,
+        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
     return _fit_tree(train, names, est)
 
@@ -366,8 +362,3 @@ def fit_price_model(train_rows: DataFrame, alpha: float = FINAL_ALPHA) -> PriceM
         None if span["b"] is None else span["b"].isoformat(),
     )
 
-
-def ensure_finite(value: float) -> float:
-    if value is None or math.isnan(value) or math.isinf(value):
-        raise ValueError("non-finite statistic")
-    return value
