@@ -11,6 +11,7 @@ forests and boosted trees over the cached, assembled training fold.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -105,6 +106,20 @@ def feature_scaling(df: DataFrame, names: list[str]) -> DataFrame:
     return agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
 
 
+def _moment_columns(names: list[str]) -> list:
+    cols = []
+    for i, n in enumerate(names):
+        v = F.col(n).cast("double")
+        cols += [
+            median(v).alias(f"_m{i}"),
+            F.count(v).alias(f"_c{i}"),
+            count_if(v.isNull()).alias(f"_k{i}"),
+            F.avg(v).alias(f"_a{i}"),
+            F.var_pop(v).alias(f"_v{i}"),
+        ]
+    return cols
+
+
 def standardize(df: DataFrame, names: list[str], scaling: dict[str, tuple[float, float]]) -> DataFrame:
     return df.withColumns({n: (F.col(n) - F.lit(scaling[n][0])) / F.lit(scaling[n][1]) for n in names})
 
@@ -123,12 +138,34 @@ class FeaturePreprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame, names: list[str], scale: bool = True) -> "FeaturePreprocessor":
-        med_rows = feature_medians(train, names).collect()
-        medians = {r["feature"]: (0.0 if r["median"] is None else float(r["median"])) for r in med_rows}
-        scaling = {}
-        if scale:
-            filled = fill_features(train, names, medians)
-            scaling = {r["feature"]: (float(r["mean"]), float(r["scale"])) for r in feature_scaling(filled, names).collect()}
+        """One aggregate pass: per feature the median, and the mean and population deviation after filling.
+
+        Filling adds k copies of the median m to the n non-null values with
+        mean a and population variance v, so the filled column has mean
+        (n a + k m) / (n + k) and variance (n v + n k / (n + k) (a - m)^2) / (n + k),
+        which needs no second pass over the data.
+        """
+        row = train.agg(*_moment_columns(names)).first()
+        return cls.from_moments(row, names, scale)
+
+    @classmethod
+    def from_moments(cls, row, names: list[str], scale: bool = True) -> "FeaturePreprocessor":
+        medians, scaling = {}, {}
+        for i, n in enumerate(names):
+            m = row[f"_m{i}"]
+            m = 0.0 if m is None else float(m)
+            medians[n] = m
+            if scale:
+                count, nulls = row[f"_c{i}"], row[f"_k{i}"]
+                mean, var = row[f"_a{i}"], row[f"_v{i}"]
+                total = count + nulls
+                if count == 0:
+                    scaling[n] = (m, 1.0)
+                    continue
+                filled_mean = (count * mean + nulls * m) / total
+                filled_var = (count * var + count * nulls / total * (mean - m) ** 2) / total
+                sd = math.sqrt(max(filled_var, 0.0))
+                scaling[n] = (filled_mean, sd if sd > 0 else 1.0)
         return cls(list(names), medians, scaling)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -181,8 +218,16 @@ def fit_ridge_path(
     train: DataFrame, names: list[str], alphas: list[float], preprocessor: FeaturePreprocessor | None = None
 ) -> list[RidgeLogModel]:
     """Fits one ridge per alpha on one cached, assembled fold; the preparation is shared."""
-    pre = preprocessor or FeaturePreprocessor.fit(train, names)
-    n, sd = _label_stats(train)
+    if preprocessor is None:
+        label = F.log1p("posted_rate")
+        row = train.agg(
+            *_moment_columns(names), F.count(F.lit(1)).alias("_n"), F.stddev_pop(label).alias("_label_sd")
+        ).first()
+        pre = FeaturePreprocessor.from_moments(row, names)
+        n, sd = int(row["_n"]), float(row["_label_sd"] or 0.0)
+    else:
+        pre = preprocessor
+        n, sd = _label_stats(train)
     design = pre.transform(train).select(FEATURES_COL, F.log1p("posted_rate").alias("_label")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -292,6 +337,16 @@ def fit_gradient_boosting(train: DataFrame, names: list[str], setting: str = "de
     return _fit_tree(train, names, est)
 
 
+def ridge_path_predictions(path: list[RidgeLogModel], df: DataFrame) -> DataFrame:
+    """Adds `prediction_<i>` (floored rate) for every ridge of a path sharing one preprocessor, in one pass."""
+    design = path[0].preprocessor.transform(df)
+    for i, m in enumerate(path):
+        design = m.linear.copy().setPredictionCol(f"_log_{i}").transform(design)
+    return design.withColumns(
+        {f"prediction_{i}": floor_prediction(F.expm1(F.col(f"_log_{i}"))) for i in range(len(path))}
+    ).drop(FEATURES_COL, *[f"_log_{i}" for i in range(len(path))])
+
+
 def predictions(model, holdout: DataFrame) -> DataFrame:
     """load_id, actual_rate and predicted_rate (floored at 1) of a model over holdout rows."""
     return model.predict(holdout).select(
@@ -355,10 +410,5 @@ def fit_price_model(train_rows: DataFrame, alpha: float = FINAL_ALPHA) -> PriceM
     table = featurise(train_rows, stats)
     names = model_feature_columns(table)
     ridge = fit_ridge(table, names, alpha)
-    span = train_rows.agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("a"), F.max("date").alias("b")).first()
-    return PriceModelBundle(
-        stats, ridge, int(span["n"]),
-        None if span["a"] is None else span["a"].isoformat(),
-        None if span["b"] is None else span["b"].isoformat(),
-    )
+    return PriceModelBundle(stats, ridge, stats.rows, stats.first_date, stats.last_date)
 

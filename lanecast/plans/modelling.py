@@ -31,9 +31,10 @@ def impute_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     fold = model_fold(spark, folder)
-    pre = models.FeaturePreprocessor.fit(fold.train, fold.features, scale=False)
-    filled = models.fill_features(fold.train, fold.features, pre.medians)
-    return models.feature_scaling(filled, fold.features)
+    pre = models.FeaturePreprocessor.fit(fold.train, fold.features)
+    return spark.createDataFrame(
+        [(n, *pre.scaling[n]) for n in fold.features], "feature string, mean double, scale double"
+    )
 
 
 def ridge_log_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,15 +100,19 @@ def ridge_alpha_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """One ridge per penalty on one cached fold; the lowest holdout MAE (then the smaller alpha) is best."""
     fold = model_fold(spark, folder)
     path = models.fit_ridge_path(fold.train, fold.features, models.RIDGE_ALPHAS)
-    scores = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            evaluation.regression_metrics(models.predictions(m, fold.holdout)).select(
-                F.lit(m.alpha).alias("alpha"), "mae", "rmse", "r2"
-            )
-            for m in path
-        ],
+    scored = models.ridge_path_predictions(path, fold.holdout)
+    metrics = scored.agg(
+        *[
+            F.struct(*evaluation.metric_columns(F.col("posted_rate"), F.col(f"prediction_{i}"))).alias(f"_m{i}")
+            for i in range(len(path))
+        ]
     )
+    structs = [
+        F.struct(F.lit(m.alpha).alias("alpha"), F.col(f"_m{i}.mae").alias("mae"), F.col(f"_m{i}.rmse").alias("rmse"),
+                 F.col(f"_m{i}.r2").alias("r2"))
+        for i, m in enumerate(path)
+    ]
+    scores = metrics.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
     out = output_dir(spark, "ridge_alpha_tuning")
     scores.write.mode("overwrite").parquet(f"{out}/tuning")
     best = Window.orderBy(F.col("mae").asc(), F.col("alpha").asc())
