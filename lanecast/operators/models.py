@@ -68,10 +68,11 @@ def require_features(df: DataFrame, names: list[str]) -> None:
 
 def feature_medians(df: DataFrame, names: list[str]) -> DataFrame:
     """One row per feature in order: position, feature, exact median and null count."""
-    agg = df.agg(
-        *[median(F.col(n).cast("double")).alias(f"_m{i}") for i, n in enumerate(names)],
-        *[count_if(F.col(n).isNull()).alias(f"_n{i}") for i, n in enumerate(names)],
-    )
+    from lanecast.operators.quantiles import exact_medians
+
+    medians = exact_medians(df, {f"_m{i}": F.col(n).cast("double") for i, n in enumerate(names)})
+    nulls = df.agg(*[count_if(F.col(n).isNull()).alias(f"_n{i}") for i, n in enumerate(names)])
+    agg = nulls.join(medians, how="left")
     structs = [
         F.struct(
             F.lit(i + 1).alias("position"),
@@ -106,12 +107,26 @@ def feature_scaling(df: DataFrame, names: list[str]) -> DataFrame:
     return agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
 
 
+def _moments(train: DataFrame, names: list[str], *extra) -> dict:
+    """Per-feature count, nulls, mean and population variance in one pass, plus exact medians.
+
+    The medians come from the bounded-memory exact quantile operator, so no
+    feature's values are gathered into one task.
+    """
+    from lanecast.operators.quantiles import exact_medians
+
+    row = train.agg(*_moment_columns(names), *extra).first().asDict()
+    medians = exact_medians(train, {f"_m{i}": F.col(n).cast("double") for i, n in enumerate(names)}).first()
+    for i in range(len(names)):
+        row[f"_m{i}"] = None if medians is None else medians[f"_m{i}"]
+    return row
+
+
 def _moment_columns(names: list[str]) -> list:
     cols = []
     for i, n in enumerate(names):
         v = F.col(n).cast("double")
         cols += [
-            median(v).alias(f"_m{i}"),
             F.count(v).alias(f"_c{i}"),
             count_if(v.isNull()).alias(f"_k{i}"),
             F.avg(v).alias(f"_a{i}"),
@@ -145,7 +160,7 @@ class FeaturePreprocessor:
         (n a + k m) / (n + k) and variance (n v + n k / (n + k) (a - m)^2) / (n + k),
         which needs no second pass over the data.
         """
-        row = train.agg(*_moment_columns(names)).first()
+        row = _moments(train, names)
         return cls.from_moments(row, names, scale)
 
     @classmethod
@@ -220,9 +235,7 @@ def fit_ridge_path(
     """Fits one ridge per alpha on one cached, assembled fold; the preparation is shared."""
     if preprocessor is None:
         label = F.log1p("posted_rate")
-        row = train.agg(
-            *_moment_columns(names), F.count(F.lit(1)).alias("_n"), F.stddev_pop(label).alias("_label_sd")
-        ).first()
+        row = _moments(train, names, F.count(F.lit(1)).alias("_n"), F.stddev_pop(label).alias("_label_sd"))
         pre = FeaturePreprocessor.from_moments(row, names)
         n, sd = int(row["_n"]), float(row["_label_sd"] or 0.0)
     else:

@@ -267,8 +267,11 @@ def city_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_defaults(training_rows: DataFrame) -> DataFrame:
-    """One row: training medians of market index and quote signal."""
-    return training_rows.agg(median("market_index").alias("market_index"), median("quote_signal").alias("quote_signal"))
+    """One row: exact training medians of market index and quote signal."""
+    from lanecast.operators.quantiles import exact_medians
+
+    medians = exact_medians(training_rows, {"market_index": F.col("market_index"), "quote_signal": F.col("quote_signal")})
+    return training_rows.sparkSession.range(1).join(medians, how="left").select("market_index", "quote_signal")
 
 
 def default_absent_features(spark: SparkSession, folder: str) -> DataFrame:
