@@ -13,7 +13,11 @@ from lanecast.functions.columns import col
 
 
 def median(c: str | Column) -> Column:
-    """Exact interpolated median of the non-null values."""
+    """Exact interpolated median of the non-null values, for groups known to be small.
+
+    Spark merges all distinct values of a group in one task; large groups use
+    `lanecast.operators.quantiles` instead.
+    """
     return F.percentile(col(c), 0.5)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.columns import parse_date
-from lanecast.functions.stats import count_if, quantiles
+from lanecast.functions.stats import count_if
 
 PREDICTION_COLUMNS = ["load_id", "predicted_rate"]
 PREDICTION_RULES = [
@@ -87,16 +87,21 @@ def prediction_summary(submission: DataFrame) -> DataFrame:
     """count, non-finite count, mean, sample std, min, exact quartiles and max of the finite rates."""
     r = F.col("predicted_rate")
     finite = F.when(~bad_rate(r), r)
-    return submission.select(finite.alias("_r"), bad_rate(r).alias("_bad")).agg(
+    from lanecast.operators.quantiles import exact_quantiles
+
+    values = submission.select(finite.alias("_r"), bad_rate(r).alias("_bad"))
+    quartiles = (
+        exact_quantiles(values, [], "_r", [0.25, 0.5, 0.75])
+        .groupBy().pivot("prob", [0.25, 0.5, 0.75]).agg(F.first("quantile")).toDF("p25", "p50", "p75")
+    )
+    return values.agg(
         F.count("_r").cast("bigint").alias("count"),
         count_if(F.col("_bad")).alias("non_finite"),
         F.avg("_r").alias("mean"),
         F.stddev_samp("_r").alias("std"),
         F.min("_r").alias("min"),
-        quantiles("_r", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("_r").alias("max"),
-    ).select("count", "non_finite", "mean", "std", "min",
-             F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    ).join(quartiles, how="left").select("count", "non_finite", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def check_id_sequence(template: DataFrame, open_loads: DataFrame, key: str = "load_id", prefix: str = "TE-") -> DataFrame:

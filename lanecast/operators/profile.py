@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanecast.functions.columns import nan_to_null, parse_date
-from lanecast.functions.stats import count_if, median, quantiles, round_half_even
+from lanecast.functions.stats import count_if, round_half_even
+from lanecast.operators.quantiles import exact_medians, measure_quantiles
 from lanecast.sources.tables import dtype_name
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)
@@ -113,10 +114,14 @@ def numeric_summary(tables: dict[str, DataFrame], include_dataset: bool = True)
                 F.avg(v).alias(f"_mean{i}"),
                 F.stddev_samp(v).alias(f"_sd{i}"),
                 F.min(v).alias(f"_min{i}"),
-                quantiles(v, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
                 F.max(v).alias(f"_max{i}"),
             ]
         agg = values.agg(*aggs)
+        quartiles = (
+            measure_quantiles(values, {f.name: F.col(f"_v{i}") for i, f in enumerate(fields)}, [0.25, 0.5, 0.75])
+            .groupBy("measure").pivot("prob", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+            .toDF("column", "p25", "p50", "p75")
+        )
         structs = [
             F.struct(
                 F.lit(f.name).alias("column"),
@@ -124,14 +129,15 @@ def numeric_summary(tables: dict[str, DataFrame], include_dataset: bool = True)
                 F.col(f"_mean{i}").alias("mean"),
                 F.col(f"_sd{i}").alias("std"),
                 F.col(f"_min{i}").alias("min"),
-                F.col(f"_q{i}")[0].alias("p25"),
-                F.col(f"_q{i}")[1].alias("p50"),
-                F.col(f"_q{i}")[2].alias("p75"),
                 F.col(f"_max{i}").alias("max"),
             )
             for i, f in enumerate(fields)
         ]
-        out = agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+        out = (
+            agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+            .join(quartiles, "column", "left")
+            .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+        )
         if include_dataset:
             out = out.select(F.lit(name).alias("dataset"), *out.columns)
         frames.append(out)
@@ -235,17 +241,22 @@ def target_profile(loads: DataFrame, target: str = "posted_rate") -> DataFrame:
     y = nan_to_null(target)
     values = loads.select(y.alias("y")).filter(F.col("y").isNotNull())
     v = F.col("y")
-    return values.agg(
+    return _with_median(values, "y", values.agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.min(v).alias("min"),
-        median(v).alias("median"),
         F.avg(v).alias("mean"),
         F.max(v).alias("max"),
         count_if(v < 0).alias("negative"),
         count_if(v == 0).alias("zero"),
         count_if(v > 5000).alias("above_5000"),
         count_if(v < 1000).alias("below_1000"),
-    )
+    ), ["count", "min", "median", "mean", "max", "negative", "zero", "above_5000", "below_1000"])
+
+
+def _with_median(values: DataFrame, column: str, agg: DataFrame, order: list[str]) -> DataFrame:
+    """Adds the exact median of `column` to a one-row aggregate and orders the columns."""
+    med = exact_medians(values, {"median": F.col(column)})
+    return agg.join(med, how="left").select(*order)
 
 
 def unit_rate_values(loads: DataFrame, target: str = "posted_rate") -> DataFrame:
@@ -259,15 +270,15 @@ def unit_rate_values(loads: DataFrame, target: str = "posted_rate") -> DataFrame
 
 def unit_rate_profile(loads: DataFrame) -> DataFrame:
     v = F.col("rate_per_mile")
-    return unit_rate_values(loads).agg(
+    values = unit_rate_values(loads)
+    return _with_median(values, "rate_per_mile", values.agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.min(v).alias("min"),
-        median(v).alias("median"),
         F.avg(v).alias("mean"),
         F.max(v).alias("max"),
         count_if(v > 5).alias("above_5"),
         count_if(v < 1).alias("below_1"),
-    )
+    ), ["count", "min", "median", "mean", "max", "above_5", "below_1"])
 
 
 def unseen_categories(reference: DataFrame, candidate: DataFrame, roles: tuple[str, ...] = ("pickup", "delivery")) -> DataFrame:

@@ -39,6 +39,9 @@ def exact_quantiles(
     `values` holds one row per value; nulls are ignored and NaN must already be null.
     """
     keys = list(keys)
+    if not keys:
+        whole = exact_quantiles(values.withColumn("_all", F.lit(0)), ["_all"], value, probs, max_candidates, buckets)
+        return whole.drop("_all")
     series = keys + ["_prob"]
     vals = values.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     spark = values.sparkSession
@@ -133,7 +136,16 @@ def exact_medians(df: DataFrame, columns: dict, keys: list[str] | None = None) -
     """
     keys = list(keys or [])
     long = df.select(
-        *keys, F.explode(F.array(*[F.struct(F.lit(n).alias("_m"), c.cast("double").alias("_x")) for n, c in columns.items()])).alias("_s")
-    ).select(*keys, "_s._m", "_s._x")
-    q = exact_quantiles(long, keys + ["_m"], "_x", [0.5])
-    return q.groupBy(*keys).pivot("_m", list(columns)).agg(F.first("quantile"))
+        *keys, F.explode(F.array(*[F.struct(F.lit(n).alias("_median_of"), c.cast("double").alias("_x")) for n, c in columns.items()])).alias("_s")
+    ).select(*keys, "_s._median_of", "_s._x")
+    q = exact_quantiles(long, keys + ["_median_of"], "_x", [0.5])
+    return q.groupBy(*keys).pivot("_median_of", list(columns)).agg(F.first("quantile"))
+
+
+def measure_quantiles(df: DataFrame, columns: dict, probs: list[float], keys: list[str] | None = None) -> DataFrame:
+    """Exact quantiles of several measures: `(keys..., measure, prob, quantile)`; measures without values are absent."""
+    keys = list(keys or [])
+    long = df.select(
+        *keys, F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), c.cast("double").alias("_x")) for n, c in columns.items()])).alias("_s")
+    ).select(*keys, "_s.measure", "_s._x")
+    return exact_quantiles(long, keys + ["measure"], "_x", probs)
