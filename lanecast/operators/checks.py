@@ -112,8 +112,10 @@ def check_id_sequence(template: DataFrame, open_loads: DataFrame, key: str = "lo
     from lanecast.sources.positions import with_file_position
 
     located = with_file_position(template.select(key))
-    prev = F.lag(key).over(Window.partitionBy("_file").orderBy("_row"))
-    seq = located.withColumn("_prev", prev).agg(
+    # Each row meets its predecessor in the same file through a join on (file, row - 1):
+    # a shuffle join rather than a window that would sort a whole file in one task.
+    previous = located.select("_file", (F.col("_row") + 1).alias("_row"), F.col(key).alias("_prev"))
+    seq = located.join(previous, ["_file", "_row"], "left").agg(
         F.count(F.lit(1)).alias("_trows"),
         count_if(~F.coalesce(F.col(key).rlike(f"^{prefix}[0-9]+$"), F.lit(False))).alias("bad_format"),
         count_if(F.col("_prev").isNotNull() & ~(F.col(key) > F.col("_prev"))).alias("not_ascending"),

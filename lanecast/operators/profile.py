@@ -164,11 +164,14 @@ def value_counts(
         long = df.select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])).alias("_s")
         ).select("_s.column", "_s.value")
-        counted = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
         order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
-        ranked = counted.withColumn("rank", F.row_number().over(order).cast("int"))
-        capped = ranked.filter(~F.col("column").isin(*uncapped) & (F.col("rank") <= limit))
-        kept = ranked.filter(F.col("column").isin(*uncapped))
+
+        def ranked(rows: DataFrame) -> DataFrame:
+            counted = rows.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+            return counted.withColumn("rank", F.row_number().over(order).cast("int"))
+
+        capped = ranked(long.filter(~F.col("column").isin(*uncapped))).filter(F.col("rank") <= limit)
+        kept = ranked(long.filter(F.col("column").isin(*uncapped)))
         frames.append(
             capped.unionByName(kept).select(
                 F.lit(name).alias("dataset"), "column", "rank", "value", F.col("count").cast("bigint").alias("count")

@@ -84,16 +84,18 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None)
     """One long audit report `(section, dataset, item, metric, value)` over all profiles.
 
     Each section is flattened into metric rows with the value as text, so every
-    profile fits one schema. When `out` is given the report is written there as
-    JSON and each section as its own CSV-ready Parquet table.
+    profile fits one schema. The report is written as JSON under `out` (a new
+    folder under the session's output folder by default) and read back.
     """
+    from lanecast.session import output_dir
+
+    out = out or output_dir(spark, "data_quality_audit")
     frames = []
     for section, df in audit_sections(spark, folder).items():
         key_cols = [c for c in ("dataset", "column", "role", "rank") if c in df.columns]
         metric_cols = [c for c in df.columns if c not in key_cols]
-        item = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols if c != "dataset"]) if any(
-            c != "dataset" for c in key_cols
-        ) else F.lit(None).cast("string")
+        item_cols = [c for c in key_cols if c != "dataset"]
+        item = F.concat_ws("|", *[F.col(c).cast("string") for c in item_cols]) if item_cols else F.lit(None).cast("string")
         dataset = F.col("dataset") if "dataset" in df.columns else F.lit(None).cast("string")
         structs = [
             F.struct(
@@ -112,6 +114,5 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None)
     report = frames[0]
     for f in frames[1:]:
         report = report.unionByName(f)
-    if out is not None:
-        report.write.mode("overwrite").json(f"{out}/audit_report")
-    return report
+    report.write.mode("overwrite").json(f"{out}/audit_report")
+    return spark.read.schema(report.schema).json(f"{out}/audit_report")

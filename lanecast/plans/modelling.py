@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanecast.functions.columns import floor_prediction
-from lanecast.functions.stats import median
 from lanecast.operators import evaluation, folds, models
 from lanecast.operators.checks import check_predictions, enforce
 from lanecast.plans.common import coerced

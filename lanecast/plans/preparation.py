@@ -13,7 +13,6 @@ from lanecast.functions.columns import (
     flag,
     haversine_miles,
     nan_to_null,
-    parse_date,
     safe_ratio,
     weekday_name,
     weight_band,
