@@ -53,7 +53,8 @@ def featurise(df: DataFrame, stats: CleaningStatistics) -> DataFrame:
 def prepare_fold(train_rows: DataFrame, holdout_rows: DataFrame) -> PreparedFold:
     """Cleaning fitted on training rows only; both folds featurised with the training feature list."""
     stats = fit_cleaning(train_rows)
-    train = featurise(train_rows, stats)
+    # The training features feed several passes (moments, medians, each fit): keep them after the first.
+    train = featurise(train_rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
     names = model_feature_columns(train)
     holdout = featurise(holdout_rows, stats)
     require_features(holdout, names)
@@ -420,8 +421,12 @@ class PriceModelBundle:
 def fit_price_model(train_rows: DataFrame, alpha: float = FINAL_ALPHA) -> PriceModelBundle:
     """Fits cleaning, fill, scaling and the log-target ridge on coerced training rows."""
     stats = fit_cleaning(train_rows)
-    table = featurise(train_rows, stats)
-    names = model_feature_columns(table)
-    ridge = fit_ridge(table, names, alpha)
+    # The feature table feeds several passes (moments, medians, the Gram matrix): persist it once.
+    table = featurise(train_rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = model_feature_columns(table)
+        ridge = fit_ridge(table, names, alpha)
+    finally:
+        table.unpersist()
     return PriceModelBundle(stats, ridge, stats.rows, stats.first_date, stats.last_date)
 

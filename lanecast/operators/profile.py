@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from lanecast.functions.columns import nan_to_null, parse_date
 from lanecast.functions.stats import count_if, round_half_even
-from lanecast.operators.quantiles import exact_medians, measure_quantiles
+from lanecast.operators.quantiles import exact_medians, exact_quantiles
 from lanecast.sources.tables import dtype_name
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)
@@ -99,8 +99,13 @@ def numeric_fields(df: DataFrame) -> list[T.StructField]:
 
 
 def numeric_summary(tables: dict[str, DataFrame], include_dataset: bool = True) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of every numeric column, NaN as missing."""
-    frames = []
+    """count, mean, sample std, min, exact quartiles and max of every numeric column, NaN as missing.
+
+    The moments are one aggregate per table; the quartiles of every column of
+    every table come from one run of the exact quantile operator over the
+    values tagged by table and column.
+    """
+    frames, longs = [], []
     for name, df in tables.items():
         fields = numeric_fields(df)
         if not fields:
@@ -116,12 +121,6 @@ def numeric_summary(tables: dict[str, DataFrame], include_dataset: bool = True)
                 F.min(v).alias(f"_min{i}"),
                 F.max(v).alias(f"_max{i}"),
             ]
-        agg = values.agg(*aggs)
-        quartiles = (
-            measure_quantiles(values, {f.name: F.col(f"_v{i}") for i, f in enumerate(fields)}, [0.25, 0.5, 0.75])
-            .groupBy("measure").pivot("prob", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
-            .toDF("column", "p25", "p50", "p75")
-        )
         structs = [
             F.struct(
                 F.lit(f.name).alias("column"),
@@ -133,15 +132,26 @@ def numeric_summary(tables: dict[str, DataFrame], include_dataset: bool = True)
             )
             for i, f in enumerate(fields)
         ]
-        out = (
-            agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
-            .join(quartiles, "column", "left")
-            .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+        frames.append(
+            values.agg(*aggs).select(F.explode(F.array(*structs)).alias("_s")).select(F.lit(name).alias("dataset"), "_s.*")
         )
-        if include_dataset:
-            out = out.select(F.lit(name).alias("dataset"), *out.columns)
-        frames.append(out)
-    return _union(frames)
+        longs.append(
+            values.select(
+                F.lit(name).alias("dataset"),
+                F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f"_v{i}").alias("_x"))
+                                    for i, f in enumerate(fields)])).alias("_s"),
+            ).select("dataset", "_s.column", "_s._x")
+        )
+    probs = [0.25, 0.5, 0.75]
+    quartiles = (
+        exact_quantiles(_union(longs), ["dataset", "column"], "_x", probs)
+        .groupBy("dataset", "column").pivot("prob", probs).agg(F.first("quantile"))
+        .toDF("dataset", "column", "p25", "p50", "p75")
+    )
+    out = _union(frames).join(quartiles, ["dataset", "column"], "left").select(
+        "dataset", "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
+    return out if include_dataset else out.drop("dataset")
 
 
 def text_columns(df: DataFrame, exclude: tuple[str, ...] = ("date",)) -> list[str]:
