@@ -295,8 +295,16 @@ class TreeModel:
 
 
 def _tree_design(train: DataFrame, names: list[str]) -> tuple[FeaturePreprocessor, DataFrame]:
+    """The assembled training rows, cached and spread over at least every core of the cluster.
+
+    Tree learners make one pass per tree level; a small training fold read from
+    one file would otherwise run every pass in a single task.
+    """
     pre = FeaturePreprocessor.fit(train, names, scale=False)
     design = pre.transform(train).select(FEATURES_COL, F.col("posted_rate").alias("_label"))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if design.rdd.getNumPartitions() < parallelism:
+        design = design.repartition(parallelism)
     return pre, design.persist(StorageLevel.MEMORY_AND_DISK)
 
 
