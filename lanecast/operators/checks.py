@@ -1,4 +1,4 @@
-"""Output contracts as data: every check returns `(rule, violations)` rows; `enforce` raises.
+"""Output rules as data: every check returns `(rule, violations)` rows; `enforce` raises.
 
 Each check is a few aggregates and one join on ids, so it runs at the size of
 the tables it checks without collecting them.
@@ -34,15 +34,15 @@ ABS_TOL = 1e-8
 REL_TOL = 1e-5
 
 
-class ContractViolation(ValueError):
-    """A checked table breaks a rule of its output contract."""
+class RuleViolation(ValueError):
+    """A checked table breaks one of its output rules."""
 
 
 def enforce(checks: DataFrame) -> None:
     """Raises naming the first rule (in row order) with violations. Collects the small rule table only."""
     for row in checks.collect():
         if row["violations"]:
-            raise ContractViolation(f"rule {row['rule']} failed with {row['violations']} violations")
+            raise RuleViolation(f"rule {row['rule']} failed with {row['violations']} violations")
 
 
 def _stack(agg: DataFrame, rules: list[str]) -> DataFrame:
@@ -140,7 +140,7 @@ def check_scenario(submission: DataFrame, inputs: DataFrame) -> DataFrame:
 
     Returns `(scenario_id, rule, violations)` for violations > 0, plus a
     `columns_mismatch` row (scenario_id null) when the columns differ from the
-    contract. `submission` must be a Parquet scan, as sortedness is checked in
+    rules. `submission` must be a Parquet scan, as sortedness is checked in
     storage order. Work is per scenario: a group-by and one window over each
     scenario's own rows.
     """

@@ -294,11 +294,11 @@ def unit_rate_profile(loads: DataFrame) -> DataFrame:
     ), ["count", "min", "median", "mean", "max", "above_5", "below_1"])
 
 
-def unseen_categories(reference: DataFrame, candidate: DataFrame, roles: tuple[str, ...] = ("pickup", "delivery")) -> DataFrame:
-    """Distinct non-null values of each role column in `candidate` that never occur in that column of `reference`."""
+def unseen_categories(known: DataFrame, candidate: DataFrame, roles: tuple[str, ...] = ("pickup", "delivery")) -> DataFrame:
+    """Distinct non-null values of each role column in `candidate` that never occur in that column of `known`."""
     frames = []
     for role in roles:
-        seen = reference.select(F.col(role).alias("city")).filter(F.col("city").isNotNull()).distinct()
+        seen = known.select(F.col(role).alias("city")).filter(F.col("city").isNotNull()).distinct()
         new = (
             candidate.select(F.col(role).alias("city"))
             .filter(F.col("city").isNotNull())
@@ -309,13 +309,13 @@ def unseen_categories(reference: DataFrame, candidate: DataFrame, roles: tuple[s
     return _union(frames)
 
 
-def route_overlap(reference: DataFrame, candidate: DataFrame) -> DataFrame:
-    """Distinct directed routes of both tables and the candidate rows on a route seen in the reference.
+def route_overlap(known: DataFrame, candidate: DataFrame) -> DataFrame:
+    """Distinct directed routes of both tables and the candidate rows on a route seen in the known table.
 
-    Routes compare null-safely. The reference side is reduced to its distinct
+    Routes compare null-safely. The known side is reduced to its distinct
     routes before the join, so the join's build side is bounded by the route count.
     """
-    ref_routes = reference.select("pickup", "delivery").distinct()
+    ref_routes = known.select("pickup", "delivery").distinct()
     cand_routes = candidate.groupBy("pickup", "delivery").agg(F.count(F.lit(1)).alias("_n"))
     marked = ref_routes.select(F.col("pickup").alias("_p"), F.col("delivery").alias("_q"), F.lit(True).alias("_known"))
     joined = cand_routes.join(

@@ -48,7 +48,7 @@ def validate_submission(spark: SparkSession, folder: str, strict: bool = False)
     if strict:
         for row in rows:
             if not row["passed"]:
-                raise checks.ContractViolation(f"{row['submission']}: rule {row['failed_rules'][0]} failed")
+                raise checks.RuleViolation(f"{row['submission']}: rule {row['failed_rules'][0]} failed")
     if rows[1]["passed"]:
         out = output_dir(spark, "validate_submission")
         read_table(spark, folder, "scenario_submissions").select(

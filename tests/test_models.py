@@ -1,4 +1,4 @@
-"""Models: ridge equals the closed form, bundles round-trip, outputs meet their contracts, plans stay in the JVM."""
+"""Models: ridge equals the closed form, bundles round-trip, outputs meet their rules, plans stay in the JVM."""
 
 import numpy as np
 import pytest

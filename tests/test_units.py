@@ -158,7 +158,7 @@ def test_split_edges(spark):
     assert got == {"2025-08-31": "train", "2025-09-01": "holdout", "2025-10-31": "holdout"}
 
 
-def test_prediction_contract_rules_fire(spark):
+def test_prediction_rules_fire(spark):
     template = spark.createDataFrame([("TE-1", None), ("TE-2", None), ("TE-3", None), ("TE-4", None)], "load_id string, predicted_rate double")
     sub = spark.createDataFrame(
         [("TE-1", 10.0), ("TE-1", 11.0), ("TE-2", 0.0), ("TE-3", NAN), ("TE-9", INF), (None, 5.0)],
@@ -169,7 +169,7 @@ def test_prediction_contract_rules_fire(spark):
                    "missing_id": 1, "extra_id": 1, "invalid_rate": 2, "non_positive_rate": 1}
     renamed = sub.withColumnRenamed("predicted_rate", "rate")
     assert {r.rule: r.violations for r in checks.check_predictions(renamed, template).collect()}["columns_mismatch"] == 1
-    with pytest.raises(checks.ContractViolation):
+    with pytest.raises(checks.RuleViolation):
         checks.enforce(checks.check_predictions(sub, template))
 
 
