@@ -58,13 +58,19 @@ def exact_quantiles(
     ).withColumns({"_k0": F.floor("_pos").cast("bigint"), "_k1": F.ceil("_pos").cast("bigint")})
     state = _materialise(state)
     for _ in range(MAX_ROUNDS):
-        wide = state.filter((F.col("_distinct") > max_candidates) & (F.col("_hi") > F.col("_lo")))
+        wide = state.filter(_needs_narrowing(max_candidates))
         if wide.isEmpty():
             break
         state = _materialise(_narrow(vals, state, series, keys, buckets, max_candidates))
     return _select(vals, state, series, keys)
 
 
+def _needs_narrowing(max_candidates: int):
+    """A bracket with many distinct values and a finite, non-empty width; an infinite one is ranked as it is."""
+    width = F.col("_hi") - F.col("_lo")
+    return (F.col("_distinct") > max_candidates) & (width > 0) & (width < F.lit(float("inf")))
+
+
 def _materialise(df: DataFrame) -> DataFrame:
     """Small per-series state, computed once and read back instead of recomputed every round."""
     from lanecast.session import output_dir
@@ -76,8 +82,8 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_candidates: int) -> DataFrame:
     """One bucket-count pass over the values inside wide brackets; returns the narrowed state."""
-    wide = state.filter((F.col("_distinct") > max_candidates) & (F.col("_hi") > F.col("_lo")))
-    done = state.filter(~((F.col("_distinct") > max_candidates) & (F.col("_hi") > F.col("_lo"))))
+    wide = state.filter(_needs_narrowing(max_candidates))
+    done = state.filter(~_needs_narrowing(max_candidates))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
     inside = vals.join(F.broadcast(wide.select(*series, "_lo", "_hi")), keys).filter(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
@@ -118,9 +124,10 @@ def _select(vals: DataFrame, state: DataFrame, series, keys) -> DataFrame:
         _value_at("_k0").alias("_x0"), _value_at("_k1").alias("_x1"), F.first("_pos").alias("_pos")
     )
     frac = F.col("_pos") - F.floor("_pos")
-    return picked.select(
-        *keys, F.col("_prob").alias("prob"), (F.col("_x0") + frac * (F.col("_x1") - F.col("_x0"))).alias("quantile")
-    )
+    between = F.col("_x0") + frac * (F.col("_x1") - F.col("_x0"))
+    # At an exact position the order statistic itself is the answer (also when it is infinite).
+    value = F.when(frac == 0, F.col("_x0")).otherwise(between)
+    return picked.select(*keys, F.col("_prob").alias("prob"), value.alias("quantile"))
 
 
 def _value_at(position: str):

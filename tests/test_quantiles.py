@@ -35,3 +35,10 @@ def test_medians_of_several_columns(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 4.0), (3.0, 8.0), (10.0, None)], "a double, b double")
     row = exact_medians(df, {"a": df["a"], "b": df["b"]}).first()
     assert row["a"] == 2.5 and row["b"] == 6.0
+
+
+def test_infinite_values_are_ranked_exactly(spark):
+    rows = [(float(i),) for i in range(100)] + [(float("inf"),), (float("-inf"),)]
+    df = spark.createDataFrame(rows, "v double")
+    got = {r.prob: r.quantile for r in exact_quantiles(df, [], "v", [0.0, 0.5, 1.0], max_candidates=10, buckets=4).collect()}
+    assert got[0.0] == float("-inf") and got[1.0] == float("inf") and got[0.5] == 49.5
