@@ -72,7 +72,12 @@ def _needs_narrowing(max_candidates: int):
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Small per-series state, computed once and read back instead of recomputed every round."""
+    """Per-series state, computed once and read back instead of recomputed every round.
+
+    It has one row per group and probability. Read back from storage its size is
+    known when joins are planned, so Spark broadcasts it only when it is small
+    and joins by shuffle when there are very many groups.
+    """
     from lanecast.session import output_dir
 
     path = output_dir(df.sparkSession, "quantile_state")
@@ -85,7 +90,7 @@ def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_c
     wide = state.filter(_needs_narrowing(max_candidates))
     done = state.filter(~_needs_narrowing(max_candidates))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    inside = vals.join(F.broadcast(wide.select(*series, "_lo", "_hi")), keys).filter(
+    inside = vals.join(wide.select(*series, "_lo", "_hi"), keys).filter(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     ).withColumn(
         "_b", F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"), F.lit(buckets - 1))
@@ -96,7 +101,7 @@ def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_c
     )
     running = Window.partitionBy(*series).orderBy("_b")
     located = (
-        counts.join(F.broadcast(wide.select(*series, "_below", "_k0", "_k1")), series)
+        counts.join(wide.select(*series, "_below", "_k0", "_k1"), series)
         .withColumn("_end", F.col("_below") + F.sum("_c").over(running.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_start", F.col("_end") - F.col("_c"))
         # Keep the buckets that hold position k0 or k1 (and any between them).
@@ -113,7 +118,7 @@ def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_c
 
 def _select(vals: DataFrame, state: DataFrame, series, keys) -> DataFrame:
     """Ranks the distinct values inside each final bracket and interpolates the two order statistics."""
-    bounds = F.broadcast(state.select(*series, "_lo", "_hi", "_below", "_pos", "_k0", "_k1"))
+    bounds = state.select(*series, "_lo", "_hi", "_below", "_pos", "_k0", "_k1")
     inside = vals.join(bounds, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     distinct = inside.groupBy(*series, "_v", "_below", "_pos", "_k0", "_k1").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*series).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
