@@ -181,7 +181,9 @@ def value_counts(
             return counted.withColumn("rank", F.row_number().over(order).cast("int"))
 
         capped = ranked(long.filter(~F.col("column").isin(*uncapped))).filter(F.col("rank") <= limit)
-        kept = ranked(long.filter(F.col("column").isin(*uncapped)))
+        kept = sorted_ranks(
+            long.filter(F.col("column").isin(*uncapped)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+        )
         frames.append(
             capped.unionByName(kept).select(
                 F.lit(name).alias("dataset"), "column", "rank", "value", F.col("count").cast("bigint").alias("count")
@@ -190,6 +192,33 @@ def value_counts(
     return _union(frames)
 
 
+def sorted_ranks(counted: DataFrame) -> DataFrame:
+    """`rank` 1, 2, ... within each column by count descending, then value with null first, for every value.
+
+    A range-partitioned sort orders all values across tasks; each sorted
+    partition is numbered on its own and shifted by the row counts of the
+    partitions before it (a table of one row per partition and column), so no
+    task has to hold a whole column.
+    """
+    order = [F.col("column"), F.col("count").desc(), F.col("value").asc_nulls_first()]
+    parts = counted.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = parts.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", "column").orderBy(*order[1:]))
+    )
+    # Sizes come from the same numbered rows, so both sides read one sorted, shared subtree.
+    sizes = local.groupBy("_part", "column").agg(F.max("_local").alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    return local.join(offsets, ["_part", "column"]).select(
+        "column", "value", "count", (F.col("_offset") + F.col("_local")).cast("int").alias("rank")
+    )
+
+
 def date_coverage(tables: dict[str, DataFrame], date_column: str = "date") -> DataFrame:
     """First and last valid date, invalid or missing dates, rows and distinct valid dates per table."""
     frames = []
