@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanecast.llm.common import read_corpus
 from lanecast.llm.packing import pack
+from lanecast.llm.quality import quality_rules
 from lanecast.llm.tokens import token_counts, token_pieces
 
 SEQUENCE_TOKENS = 4096
@@ -31,3 +32,10 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(read_corpus(spark, folder), word_tokenizer(), SEQUENCE_TOKENS, END_ID)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
     return pack(digests, SEQUENCE_TOKENS)
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document and whether the quality rules keep it."""
+    judged = quality_rules(read_corpus(spark, folder))
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *(f"quality.{x}" for x in fields), "quality.n_removed_lines")
