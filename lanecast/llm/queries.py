@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from lanecast.llm.common import read_corpus
 from lanecast.llm.packing import pack
 from lanecast.llm.quality import quality_rules
+from lanecast.llm.simhash import near_duplicates
 from lanecast.llm.tokens import token_counts, token_pieces
 
 SEQUENCE_TOKENS = 4096
 LONG_TEXT_TOKENS = 2048
 END_ID = 1
+SHINGLE_WORDS = 4
+FINGERPRINT_BITS = 4
 
 
 def word_tokenizer() -> str:
@@ -39,3 +42,8 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules(read_corpus(spark, folder))
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *(f"quality.{x}" for x in fields), "quality.n_removed_lines")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    return near_duplicates(read_corpus(spark, folder), SHINGLE_WORDS, FINGERPRINT_BITS)
