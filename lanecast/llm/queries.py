@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanecast.llm.common import read_corpus
 from lanecast.llm.packing import pack
 from lanecast.llm.quality import quality_rules
+from lanecast.llm.repeats import repeated_spans
 from lanecast.llm.simhash import near_duplicates
 from lanecast.llm.tokens import token_counts, token_pieces
 
@@ -17,6 +18,7 @@ SEQUENCE_TOKENS = 4096
 LONG_TEXT_TOKENS = 2048
 END_ID = 1
 SHINGLE_WORDS = 4
+REPEATED_BYTES = 400
 FINGERPRINT_BITS = 4
 
 
@@ -47,3 +49,16 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return near_duplicates(read_corpus(spark, folder), SHINGLE_WORDS, FINGERPRINT_BITS)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    found = repeated_spans(read_corpus(spark, folder), REPEATED_BYTES)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
