@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.common import read_corpus
+from lanecast.llm.neighbours import nearest_neighbours
 from lanecast.llm.packing import pack
+from lanecast.llm.personal import personal_data
 from lanecast.llm.quality import quality_rules
 from lanecast.llm.repeats import repeated_spans
+from lanecast.llm.sharding import assign_shards
 from lanecast.llm.simhash import near_duplicates
 from lanecast.llm.tokens import token_counts, token_pieces
 
@@ -19,6 +22,8 @@ LONG_TEXT_TOKENS = 2048
 END_ID = 1
 SHINGLE_WORDS = 4
 REPEATED_BYTES = 400
+SHARD_BYTES = 64 << 20
+PATTERN_KINDS = ("email", "ip", "card", "phone")
 FINGERPRINT_BITS = 4
 
 
@@ -62,3 +67,32 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
     )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a checksum of the personal data in every document."""
+    found = personal_data(read_corpus(spark, folder))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("spans", lambda x: x["kind"].isin(*PATTERN_KINDS))
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in PATTERN_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest_neighbours(read_corpus(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, no shard holding more than 64 MiB of text."""
+    return assign_shards(read_corpus(spark, folder), SHARD_BYTES)
