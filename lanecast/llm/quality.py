@@ -177,9 +177,12 @@ def quality_rules(
         F.col(host).alias("__host"),
         whole_text(text).alias("__text"),
     ).withColumn("__text_hash", F.xxhash64("__text"))
-    measured = _with_measures(rows)
-    boilerplate = _renamed(_boilerplate(rows.drop("__row"), limits))
-    joined = measured.join(boilerplate, _same_document(), "left")
+    # Stored, so that a filter on the result can't be pushed down into the measures and repeat their work.
+    measures = shared_copy(_with_measures(rows.select("__id", "__text_hash", "__text")).drop("__text"), "measures")
+    found = _boilerplate(rows.drop("__row"), limits)
+    verdicts = measures.dropDuplicates(["__id", "__text_hash"]).join(_renamed(found), _same_document(), "left")
+    verdicts = verdicts.drop("__other_id", "__other_hash")
+    joined = rows.join(_renamed(verdicts), _same_document())
     n_words, repeated = F.col("__n_words"), F.col("__n_repeat_words")
     failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
     share = F.coalesce("__share", F.lit(0.0))

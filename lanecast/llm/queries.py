@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.common import read_corpus
+from lanecast.llm.mixing import mix
 from lanecast.llm.neighbours import nearest_neighbours
 from lanecast.llm.packing import pack
 from lanecast.llm.personal import personal_data
@@ -23,6 +24,8 @@ END_ID = 1
 SHINGLE_WORDS = 4
 REPEATED_BYTES = 400
 SHARD_BYTES = 64 << 20
+#: Shares of all tokens in the mixture.
+DOMAIN_SHARES = {"good": 0.92, "poor": 0.08, "toxic": 0.0}
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 FINGERPRINT_BITS = 4
 
@@ -96,3 +99,19 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, no shard holding more than 64 MiB of text."""
     return assign_shards(read_corpus(spark, folder), SHARD_BYTES)
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """The domain that a row of the label table stands for; null where it says too little."""
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    )
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is good, poor or toxic, and the rate at which a mixture should use it."""
+    labelled = labelled_domains(read_corpus(spark, folder, "labels"))
+    mixed = mix(read_corpus(spark, folder), labelled, DOMAIN_SHARES)
+    posteriors = [F.get("mix.posterior", F.lit(i)).alias(f"p_{name}") for i, name in enumerate(DOMAIN_SHARES)]
+    return mixed.select("doc_id", "mix.n_words", *posteriors, "mix.rate")
