@@ -21,6 +21,8 @@ from lanecast.llm.common import shared_copy, whole_text
 FEATURES = 1 << 16
 #: The classifier learns from at most so many labelled documents, taken in the order of a hash of their ids.
 TRAINING_ROWS = 20_000
+#: Every task of a training step sends a full gradient to the driver, so there are few.
+TRAINING_TASKS = 12
 #: Weight of a rate's distance from one against the distance of the totals from their targets.
 CLOSENESS = 5e-3
 MOST_STEPS = 40
@@ -119,7 +121,9 @@ def mix(
     if sample.isEmpty():
         alone = F.struct(F.lit(None).cast("long"), F.lit(None).cast("array<double>"), F.lit(1.0))
         return rows.select(*kept, alone.cast("struct<n_words:long,posterior:array<double>,rate:double>").alias(result))
-    model = LogisticRegression(maxIter=40, regParam=1e-3, standardization=False, family="multinomial").fit(sample)
+    model = LogisticRegression(maxIter=40, regParam=1e-3, standardization=False, family="multinomial").fit(
+        sample.coalesce(TRAINING_TASKS)
+    )
     scored = model.transform(_with_features(rows))
     scored = shared_copy(scored.select("__row", "n_words", vector_to_array("probability").alias("posterior")), "scored")
     coefficients = fit_rates(scored.select("n_words", "posterior"), list(targets.values()))
