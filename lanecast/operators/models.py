@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -277,47 +279,59 @@ BOOSTING_MIN_LEAF = 20
 # Depth 5 gives at most 32 leaves, the closest depth limit to a 31-leaf tree.
 BOOSTING_DEPTH = 5
 BOOSTING_BINS = 255
-# Memory for split statistics per task; deep trees need many nodes per pass.
-TREE_MEMORY_MB = 1024
+# Memory for split statistics per task.
+TREE_MEMORY_MB = 256
+# Every task keeps split statistics for all nodes of a pass, which outweigh the rows themselves. A forest is
+# therefore fitted as several smaller ones side by side, each over few, well-filled partitions.
+FOREST_PARTS = 10
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
 class TreeModel:
-    """A tree ensemble on the raw rate over median-filled features."""
+    """Tree ensembles on the raw rate over median-filled features; their mean is the prediction."""
 
     preprocessor: FeaturePreprocessor
-    model: object
+    models: list
 
     def predict(self, df: DataFrame, out: str = "predicted_rate") -> DataFrame:
-        return self.model.transform(self.preprocessor.transform(df)).withColumnRenamed("_raw_prediction", out).drop(
-            FEATURES_COL
-        )
+        design = self.preprocessor.transform(df)
+        columns = [f"_raw_prediction_{i}" for i in range(len(self.models))]
+        for column, model in zip(columns, self.models):
+            design = model.copy().setPredictionCol(column).transform(design)
+        mean = reduce(lambda a, b: a + b, map(F.col, columns)) / len(columns)
+        return design.withColumn(out, mean).drop(FEATURES_COL, *columns)
 
 
 def _tree_design(train: DataFrame, names: list[str]) -> tuple[FeaturePreprocessor, DataFrame]:
-    """The assembled training rows, cached and spread over at least every core of the cluster.
+    """The assembled training rows, cached, in a layout that depends on the rows only.
 
-    Tree learners make one pass per tree level; a small training fold read from
-    one file would otherwise run every pass in a single task.
+    Tree learners draw their samples by partition, so the layout must not follow the number of cores.
     """
     pre = FeaturePreprocessor.fit(train, names, scale=False)
-    design = pre.transform(train).select(FEATURES_COL, F.col("posted_rate").alias("_label"))
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if design.rdd.getNumPartitions() < parallelism:
-        design = design.repartition(parallelism)
-    return pre, design.persist(StorageLevel.MEMORY_AND_DISK)
+    design = pre.transform(train).select(FEATURES_COL, F.col("posted_rate").alias("_label"), "load_id")
+    partitions = 1 + train.count() // ROWS_PER_PARTITION
+    design = design.repartition(partitions, "load_id", "_label").sortWithinPartitions("load_id", "_label")
+    return pre, design.drop("load_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_tree(train: DataFrame, names: list[str], estimator) -> TreeModel:
+def _fit_trees(train: DataFrame, names: list[str], estimators: list) -> TreeModel:
+    """Fit all estimators on one design, side by side."""
     from lanecast.session import checkpoint_dir
 
     checkpoint_dir(train.sparkSession)
     pre, design = _tree_design(train, names)
     try:
-        model = estimator.fit(design)
+        with ThreadPoolExecutor(len(estimators)) as pool:
+            fitted = list(pool.map(lambda estimator: estimator.fit(design), estimators))
     finally:
         design.unpersist()
-    return TreeModel(pre, model)
+    return TreeModel(pre, fitted)
+
+
+def _parts(forest: RandomForestRegressor, trees: int) -> list[RandomForestRegressor]:
+    """A forest of `trees` trees as equal parts with seeds of their own."""
+    return [forest.copy().setNumTrees(trees // FOREST_PARTS).setSeed(SEED + i) for i in range(FOREST_PARTS)]
 
 
 def fit_random_forest(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
@@ -325,11 +339,11 @@ def fit_random_forest(train: DataFrame, names: list[str], setting: str = "defaul
     trees, depth, leaf = FOREST_SETTINGS[setting]
     est = RandomForestRegressor(
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_raw_prediction",
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="all",
+        maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="all",
         bootstrap=True, subsamplingRate=1.0, maxBins=32, seed=SEED, checkpointInterval=10,
         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
-    return _fit_tree(train, names, est)
+    return _fit_trees(train, names, _parts(est, trees))
 
 
 def fit_randomized_forest(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
@@ -341,11 +355,11 @@ def fit_randomized_forest(train: DataFrame, names: list[str], setting: str = "de
     trees, depth, leaf = RANDOMIZED_SETTINGS[setting]
     est = RandomForestRegressor(
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_raw_prediction",
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="onethird",
+        maxDepth=depth, minInstancesPerNode=leaf, featureSubsetStrategy="onethird",
         bootstrap=False, maxBins=32, seed=SEED, checkpointInterval=10,
         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
-    return _fit_tree(train, names, est)
+    return _fit_trees(train, names, _parts(est, trees))
 
 
 def fit_gradient_boosting(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
@@ -356,7 +370,7 @@ def fit_gradient_boosting(train: DataFrame, names: list[str], setting: str = "de
         minInstancesPerNode=BOOSTING_MIN_LEAF, maxBins=BOOSTING_BINS, lossType="squared",
         seed=SEED, checkpointInterval=10,
     )
-    return _fit_tree(train, names, est)
+    return _fit_trees(train, names, [est])
 
 
 def ridge_path_predictions(path: list[RidgeLogModel], df: DataFrame) -> DataFrame:
