@@ -2,8 +2,9 @@
 
 Every vector is scaled to length one, rotated by one random matrix, and reduced to the signs of
 its coordinates plus one scalar: how well the signs point in the vector's direction. From these an
-inner product can be estimated, with an error that the scalar bounds with high probability. Only
-vectors whose upper bound reaches a query's k-th best lower bound are compared exactly.
+inner product can be estimated, with an error that the scalar bounds with high probability. The
+best estimates are compared exactly first; then only vectors whose upper bound reaches the k-th
+best score so far are compared as well.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ SEED = 7
 CONFIDENCE = 4.0
 PART_VECTORS = 8192
 PART_QUERIES = 4096
-CHUNK = 512
+CHUNK = 128
+PAIRS = 1 << 16
 
 
 def rotation(dimension: int) -> np.ndarray:
@@ -48,6 +50,20 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
     return flat.reshape(len(values), -1)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _cosines(q: np.ndarray, v: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Exact cosines of chosen pairs, a bounded number at a time."""
+    q_length, v_length = _lengths(q), _lengths(v)
+    found = np.empty(len(rows))
+    for low in range(0, len(rows), PAIRS):
+        i, j = rows[low : low + PAIRS], columns[low : low + PAIRS]
+        found[low : low + PAIRS] = np.einsum("ij,ij->i", q[i], v[j]) / (q_length[i] * v_length[j])
+    return found
+
+
 def _best(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of each row's k best pairs, ties to the smaller id."""
     order = np.lexsort((ids[columns], -scores, rows))
@@ -62,18 +78,22 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     if queries.num_rows and vectors.num_rows:
         asked, q = queries.column("id").to_numpy(), _matrix(queries, "vector")
         ids, v = vectors.column("id").to_numpy(), _matrix(vectors, "vector")
-        q_length, v_length = (np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (q, v))
+        q_length, v_length = _lengths(q), _lengths(v)
         turned_by = rotation(v.shape[1])
         codes, fit = encode(v / v_length[:, None], turned_by)
         for low in range(0, len(q), CHUNK):
             part = slice(low, low + CHUNK)
             products, error = estimate(codes, fit, (q[part] / q_length[part, None]) @ turned_by)
             own = asked[part, None] == ids[None, :]
-            lower = np.where(own, -np.inf, products - error)
-            at = max(len(ids) - k, 0)
-            limit = np.partition(lower, at, axis=1)[:, at]
-            rows, columns = np.nonzero((products + error >= limit[:, None]) & ~own)
-            exact = np.einsum("ij,ij->i", q[part][rows], v[columns]) / (q_length[part][rows] * v_length[columns])
+            products[own] = -np.inf
+            first = np.argpartition(-products, min(8 * k, len(ids)) - 1, axis=1)[:, : 8 * k]
+            at = np.repeat(np.arange(len(first)), first.shape[1])
+            scores = _cosines(q[part], v, at, first.ravel()).reshape(first.shape)
+            scores[np.take_along_axis(own, first, axis=1)] = -np.inf
+            scores = np.sort(scores, axis=1)
+            limit = scores[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+            rows, columns = np.nonzero((products + error >= limit[:, None] - 1e-6) & ~own)
+            exact = _cosines(q[part], v, rows, columns)
             best = _best(rows, columns, exact, ids, k)
             found.append((asked[part][rows[best]], ids[columns[best]], exact[best]))
     if not found:
@@ -103,7 +123,9 @@ def nearest_neighbours(
         F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asked"),
     ).where(F.col("id").isNotNull() & _usable(F.col("vector")))
-    facts = rows.agg(F.count("*").alias("n"), F.count_if("asked").alias("asked"), F.max(F.size("vector")).alias("size")).first()
+    facts = rows.agg(
+        F.count("*").alias("n"), F.count_if("asked").alias("asked"), F.max(F.size("vector")).alias("size")
+    ).first()
     rows = rows.where(F.size("vector") == (facts["size"] or 0))
     # Every part of the queries meets every part of the vectors in a task of bounded size.
     parts, query_parts = 1 + facts["n"] // PART_VECTORS, 1 + facts["asked"] // PART_QUERIES
@@ -126,6 +148,5 @@ def nearest_neighbours(
         .applyInArrow(lambda a, b: _search(a, b, k), "query_id long, vec_id long, score double")
     )
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-    )
+    ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
