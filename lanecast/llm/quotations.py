@@ -102,13 +102,22 @@ def _own_text(lines: Column) -> Column:
 
 
 def _roots(linked: DataFrame) -> DataFrame:
-    """Each message's first ancestor and its distance, found in jumps that double in length."""
-    is_reply = F.col("parent_id").isNotNull()
-    jumps = linked.select("id", F.coalesce("parent_id", "id").alias("up"), is_reply.cast("long").alias("depth"))
-    while True:
-        above = jumps.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        moved = jumps.join(above, "up").select("id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        moved = moved.checkpoint()
-        jumps = moved.drop("more")
-        if moved.where("more > 0").isEmpty():
-            return jumps.select("id", F.col("up").alias("conversation_id"), F.col("depth").alias("reply_depth"))
+    """Each message's first ancestor and its distance, found in jumps that double in length.
+
+    Messages that have reached their first ancestor take no part in later jumps.
+    """
+    start = linked.select("id", F.coalesce("parent_id", "id").alias("up"), F.col("parent_id").isNotNull().alias("reply"))
+    arrived = start.where("NOT reply").select("id", "up", F.lit(0).cast("long").alias("depth"))
+    moving = start.where("reply").select("id", "up", F.lit(1).cast("long").alias("depth"))
+    while not moving.isEmpty():
+        above = arrived.union(moving).select(
+            F.col("id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more")
+        )
+        moved = (
+            moving.join(above, "up")
+            .select("id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
+            .checkpoint()
+        )
+        arrived = arrived.union(moved.where("more = 0").drop("more"))
+        moving = moved.where("more > 0").drop("more")
+    return arrived.select("id", F.col("up").alias("conversation_id"), F.col("depth").alias("reply_depth"))
