@@ -57,7 +57,7 @@ def approx_distinct_routes(tables: dict[str, DataFrame], rsd: float = DISTINCT_R
         frames.append(
             df.groupBy("equipment").agg(
                 F.count(F.lit(1)).cast("bigint").alias("rows"),
-                F.approx_count_distinct(F.struct("pickup", "delivery"), rsd).cast("bigint").alias("routes"),
+                F.approx_count_distinct(F.struct("pickup", "delivery", F.col("pickup").isNull()), rsd).cast("bigint").alias("routes"),
             ).select(F.lit(name).alias("dataset"), "equipment", "rows", "routes")
         )
     out = frames[0]

@@ -117,7 +117,7 @@ def check_id_sequence(template: DataFrame, open_loads: DataFrame, key: str = "lo
     previous = located.select("_file", (F.col("_row") + 1).alias("_row"), F.col(key).alias("_prev"))
     seq = located.join(previous, ["_file", "_row"], "left").agg(
         F.count(F.lit(1)).alias("_trows"),
-        count_if(~F.coalesce(F.col(key).rlike(f"^{prefix}[0-9]+$"), F.lit(False))).alias("bad_format"),
+        count_if(~F.coalesce(F.col(key).rlike(f"^{prefix}[0-9]+\\z"), F.lit(False))).alias("bad_format"),
         count_if(F.col("_prev").isNotNull() & ~(F.col(key) > F.col("_prev"))).alias("not_ascending"),
     )
     t_ids = template.select(F.col(key).alias("_id")).distinct().withColumn("_t", F.lit(True))

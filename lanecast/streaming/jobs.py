@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,9 @@ def read_latest_version(spark: SparkSession, out: str, schema: str) -> DataFrame
     """The newest version written by a versioned sink (empty when nothing was written yet)."""
     try:
         versions = spark.read.parquet(out)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
     latest = versions.agg(F.max("version").alias("version"))
     return versions.join(F.broadcast(latest), "version").drop("version")
