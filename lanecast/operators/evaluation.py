@@ -32,11 +32,6 @@ def regression_metrics(df: DataFrame, actual: str = "actual_rate", predicted: st
     return scored.agg(*metric_columns(F.col("_y"), F.col("_p")))
 
 
-def grouped_metrics(df: DataFrame, group: str, actual: str = "actual_rate", predicted: str = "predicted_rate") -> DataFrame:
-    scored = df.filter(F.col(predicted).isNotNull()).withColumn("_p", floor_prediction(predicted))
-    return scored.groupBy(group).agg(*metric_columns(F.col(actual), F.col("_p")))
-
-
 def residuals(df: DataFrame, actual: str = "posted_rate", predicted: str = "predicted_rate") -> DataFrame:
     """Per-row errors; keeps every input column and replaces the prediction by its floored value."""
     y = F.col(actual)
@@ -112,6 +107,24 @@ def mark_new_cities(res: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+def lane_errors(res: DataFrame, min_rows: int) -> DataFrame:
+    """Errors per (pickup, delivery) with at least `min_rows` residuals, worst MAE first; null cities are left out."""
+    return (
+        res.dropna(subset=["pickup", "delivery"])
+        .groupBy("pickup", "delivery")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("absolute_error").alias("mae"),
+            F.sqrt(F.avg("squared_error")).alias("rmse"),
+            F.avg("percentage_error").alias("mape_percent"),
+            F.avg("actual_rate").alias("actual_mean"),
+            F.avg("predicted_rate").alias("predicted_mean"),
+        )
+        .where(F.col("rows") >= min_rows)
+        .orderBy(F.col("mae").desc(), "pickup", "delivery")
+    )
+
+
 TOP_ERROR_COLUMNS = [
     "load_id",
     "pickup",

@@ -46,10 +46,6 @@ def log_ratio_features(df: DataFrame) -> DataFrame:
     )
 
 
-def haversine_feature(df: DataFrame) -> DataFrame:
-    return df.withColumn("haversine_distance", haversine_miles(*COORDINATES))
-
-
 def geo_features(df: DataFrame) -> DataFrame:
     """Coordinate differences and billed-versus-great-circle distance; skipped without all four coordinates."""
     if not all(c in df.columns for c in COORDINATES):

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -55,14 +57,23 @@ def featurise(df: DataFrame, stats: CleaningStatistics) -> DataFrame:
 def prepare_fold(train_rows: DataFrame, holdout_rows: DataFrame) -> PreparedFold:
     """Cleaning fitted on training rows only; both folds featurised with the training feature list."""
     stats = fit_cleaning(train_rows)
-    # The training features feed several passes (moments, medians, each fit): keep them after the first.
-    train = featurise(train_rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    train = featurise(train_rows, stats)
     names = model_feature_columns(train)
     holdout = featurise(holdout_rows, stats)
     require_features(holdout, names)
     return PreparedFold(train, holdout, names, stats)
 
 
+@contextmanager
+def kept_training_rows(fold: PreparedFold) -> Iterator[PreparedFold]:
+    """Keep the training features while models are fitted: moments, medians and each fit read them again."""
+    fold.train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield fold
+    finally:
+        fold.train.unpersist()
+
+
 def require_features(df: DataFrame, names: list[str]) -> None:
     absent = [n for n in names if n not in df.columns]
     if absent:
@@ -93,23 +104,6 @@ def fill_features(df: DataFrame, names: list[str], medians: dict[str, float]) ->
     return df.withColumns({n: F.coalesce(F.col(n).cast("double"), F.lit(medians[n])) for n in names})
 
 
-def feature_scaling(df: DataFrame, names: list[str]) -> DataFrame:
-    """Mean and population standard deviation per feature; a zero deviation gives scale 1."""
-    agg = df.agg(
-        *[F.avg(n).alias(f"_a{i}") for i, n in enumerate(names)],
-        *[F.stddev_pop(n).alias(f"_s{i}") for i, n in enumerate(names)],
-    )
-    structs = [
-        F.struct(
-            F.lit(n).alias("feature"),
-            F.col(f"_a{i}").alias("mean"),
-            F.when(F.col(f"_s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_s{i}")).alias("scale"),
-        )
-        for i, n in enumerate(names)
-    ]
-    return agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
-
-
 def _moments(train: DataFrame, names: list[str], *extra) -> dict:
     """Per-feature count, nulls, mean and population variance in one pass, plus exact medians.
 
@@ -186,6 +180,12 @@ class FeaturePreprocessor:
                 scaling[n] = (filled_mean, sd if sd > 0 else 1.0)
         return cls(list(names), medians, scaling)
 
+    def only(self, names: list[str]) -> "FeaturePreprocessor":
+        """The same preparation for some of the features."""
+        return FeaturePreprocessor(
+            names, {n: self.medians[n] for n in names}, {n: self.scaling[n] for n in names if n in self.scaling}
+        )
+
     def transform(self, df: DataFrame) -> DataFrame:
         require_features(df, self.features)
         out = fill_features(df, self.features, self.medians)
@@ -270,6 +270,26 @@ def fit_ridge(train: DataFrame, names: list[str], alpha: float) -> RidgeLogModel
     return fit_ridge_path(train, names, [alpha])[0]
 
 
+# Errors beyond this many scales count linearly in the robust fit.
+ROBUST_BEND = 1.35
+
+
+def fit_robust(train: DataFrame, names: list[str], alpha: float) -> RidgeLogModel:
+    """Like the ridge, with Huber's loss and a fitted scale in place of squared errors."""
+    pre = FeaturePreprocessor.fit(train, names)
+    design = pre.transform(train).select(FEATURES_COL, F.log1p("posted_rate").alias("_label"))
+    design = design.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # MLlib halves and averages the loss and halves the penalty, so the penalty is divided by the rows.
+        learner = LinearRegression(
+            featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_log_prediction", loss="huber",
+            epsilon=ROBUST_BEND, regParam=alpha / design.count(), standardization=True,
+        )
+        return RidgeLogModel(pre, learner.fit(design), alpha)
+    finally:
+        design.unpersist()
+
+
 # Tree ensemble settings: (trees or rounds, depth, minimum rows per leaf).
 FOREST_SETTINGS = {"default": (250, 18, 3), "large": (350, 20, 3)}
 RANDOMIZED_SETTINGS = {"default": (250, 20, 3), "large": (350, 24, 2)}

@@ -5,12 +5,16 @@ so a large group (a whole column for a global median) must fit in one task.
 This operator finds the same interpolated quantiles by narrowing a value
 bracket around the wanted order statistics:
 
-1. one pass counts the values of each series and finds their range;
+1. one pass counts the values of each series and finds their finite range;
 2. while a bracket still holds many distinct values, one pass counts the
    values in equal-width buckets of the bracket (a table of series x buckets)
-   and keeps only the buckets holding the two wanted order statistics;
+   and keeps only the bucket holding the two wanted order statistics; where
+   they fall into two buckets, they are the last value of one and the first
+   of the other;
 3. a final pass ranks the few distinct values left in each bracket.
 
+Infinite values are set aside by their number, so they never widen a bracket.
+
 Every pass aggregates before it shuffles, and every window spans at most one
 bracket's distinct values, so a hot series costs no more memory than a cold one.
 Quantiles interpolate linearly between order statistics at q * (n - 1).
@@ -18,12 +22,11 @@ Quantiles interpolate linearly between order statistics at q * (n - 1).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
 MAX_CANDIDATES = 200_000
-MAX_ROUNDS = 8
 
 
 def exact_quantiles(
@@ -38,37 +41,67 @@ def exact_quantiles(
 
     `values` holds one row per value; nulls are ignored and NaN must already be null.
     """
+    position = F.col("_prob") * (F.col("_n") - 1)
+    return _at_positions(values, keys, value, probs, position, max_candidates, buckets)
+
+
+def exact_order_statistics(
+    values: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: list[float],
+    max_candidates: int = MAX_CANDIDATES,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Like `exact_quantiles`, but the smallest value with at least a share `prob` of all values at or below it."""
+    # Rounded first: a product such as 0.1 * 30 may lie just above the whole number it stands for.
+    position = F.greatest(F.ceil(F.round(F.col("_prob") * F.col("_n"), 6)) - 1, F.lit(0)).cast("double")
+    return _at_positions(values, keys, value, probs, position, max_candidates, buckets)
+
+
+def _at_positions(
+    values: DataFrame, keys: list[str], value: str, probs: list[float], position: Column, max_candidates: int, buckets: int
+) -> DataFrame:
     keys = list(keys)
     if not keys:
-        whole = exact_quantiles(values.withColumn("_all", F.lit(0)), ["_all"], value, probs, max_candidates, buckets)
-        return whole.drop("_all")
+        values = values.withColumn("_all", F.lit(0))
+        return _at_positions(values, ["_all"], value, probs, position, max_candidates, buckets).drop("_all")
     series = keys + ["_prob"]
     vals = values.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     spark = values.sparkSession
     probs_df = spark.createDataFrame([(float(p),) for p in probs], "_prob double")
+    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+    inside = F.when((F.col("_v") > low) & (F.col("_v") < high), F.col("_v"))
     stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.approx_count_distinct("_v").alias("_distinct"),
+        F.count(F.lit(1)).alias("_n"), F.min(inside).alias("_min"), F.max(inside).alias("_max"),
+        F.count_if(F.col("_v") == low).alias("_lowest"), F.count_if(F.col("_v") == high).alias("_highest"),
+        F.approx_count_distinct(inside).alias("_distinct"),
+    )
+    # Positions of the two order statistics around the wanted one, 0-based, and what lies below the bracket.
+    state = stats.crossJoin(F.broadcast(probs_df)).withColumn("_pos", position).withColumns(
+        {"_k0": F.floor("_pos").cast("bigint"), "_k1": F.ceil("_pos").cast("bigint")}
+    )
+    first_high = F.col("_n") - F.col("_highest")
+    touches_infinity = (F.col("_k0") < F.col("_lowest")) | (F.col("_k1") >= first_high)
+
+    def bound(k: str, otherwise: Column) -> Column:
+        value = F.when(F.col(k) < F.col("_lowest"), low).when(F.col(k) >= first_high, high)
+        return F.when(touches_infinity, value.otherwise(otherwise)).otherwise(F.col("_min" if k == "_k0" else "_max"))
+
+    # Next to an infinite order statistic, the other one is the last or first finite value.
+    state = state.select(
+        *series, bound("_k0", F.col("_max")).alias("_lo"), bound("_k1", F.col("_min")).alias("_hi"), "_distinct",
+        "_pos", F.col("_lowest").alias("_below"), "_k0", "_k1", touches_infinity.alias("_found"),
     )
-    # Positions of the two order statistics around q * (n - 1), 0-based, and what lies below the bracket.
-    state = stats.crossJoin(F.broadcast(probs_df)).select(
-        *series, "_lo", "_hi", "_distinct",
-        (F.col("_prob") * (F.col("_n") - 1)).alias("_pos"),
-        F.lit(0).cast("bigint").alias("_below"),
-    ).withColumns({"_k0": F.floor("_pos").cast("bigint"), "_k1": F.ceil("_pos").cast("bigint")})
     state = _materialise(state)
-    for _ in range(MAX_ROUNDS):
-        wide = state.filter(_needs_narrowing(max_candidates))
-        if wide.isEmpty():
-            break
+    while not state.filter(_needs_narrowing(max_candidates)).isEmpty():
         state = _materialise(_narrow(vals, state, series, keys, buckets, max_candidates))
     return _select(vals, state, series, keys)
 
 
 def _needs_narrowing(max_candidates: int):
-    """A bracket with many distinct values and a finite, non-empty width; an infinite one is ranked as it is."""
-    width = F.col("_hi") - F.col("_lo")
-    return (F.col("_distinct") > max_candidates) & (width > 0) & (width < F.lit(float("inf")))
+    """A bracket of some width with many distinct values, whose ends aren't yet the order statistics themselves."""
+    return ~F.col("_found") & (F.col("_distinct") > max_candidates) & (F.col("_hi") > F.col("_lo"))
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -89,11 +122,13 @@ def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_c
     """One bucket-count pass over the values inside wide brackets; returns the narrowed state."""
     wide = state.filter(_needs_narrowing(max_candidates))
     done = state.filter(~_needs_narrowing(max_candidates))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    # Divided before subtracting: the difference of two finite values may be infinite.
+    width = F.col("_hi") / F.lit(buckets) - F.col("_lo") / F.lit(buckets)
+    place = F.col("_v") / width - F.col("_lo") / width
     inside = vals.join(wide.select(*series, "_lo", "_hi"), keys).filter(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     ).withColumn(
-        "_b", F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"), F.lit(buckets - 1))
+        "_b", F.greatest(F.least(F.floor(place), F.lit(buckets - 1)), F.lit(0)).cast("int")
     )
     counts = inside.groupBy(*series, "_b").agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"),
@@ -107,18 +142,20 @@ def _narrow(vals: DataFrame, state: DataFrame, series, keys, buckets: int, max_c
         # Keep the buckets that hold position k0 or k1 (and any between them).
         .filter((F.col("_end") > F.col("_k0")) & (F.col("_start") <= F.col("_k1")))
     )
+    apart = F.count(F.lit(1)) > 1
     narrowed = located.groupBy(*series).agg(
-        F.min("_blo").alias("_lo"), F.max("_bhi").alias("_hi"), F.sum("_bd").alias("_distinct"),
-        F.min("_start").alias("_below"),
+        F.when(apart, F.min("_bhi")).otherwise(F.min("_blo")).alias("_lo"),
+        F.when(apart, F.max("_blo")).otherwise(F.max("_bhi")).alias("_hi"),
+        F.sum("_bd").alias("_distinct"), F.min("_start").alias("_below"), apart.alias("_found"),
     )
-    refreshed = wide.drop("_lo", "_hi", "_distinct", "_below").join(narrowed, series)
-    cols = [*series, "_lo", "_hi", "_distinct", "_pos", "_below", "_k0", "_k1"]
+    refreshed = wide.drop("_lo", "_hi", "_distinct", "_below", "_found").join(narrowed, series)
+    cols = [*series, "_lo", "_hi", "_distinct", "_pos", "_below", "_k0", "_k1", "_found"]
     return done.select(*cols).unionByName(refreshed.select(*cols))
 
 
 def _select(vals: DataFrame, state: DataFrame, series, keys) -> DataFrame:
     """Ranks the distinct values inside each final bracket and interpolates the two order statistics."""
-    bounds = state.select(*series, "_lo", "_hi", "_below", "_pos", "_k0", "_k1")
+    bounds = state.filter(~F.col("_found")).select(*series, "_lo", "_hi", "_below", "_pos", "_k0", "_k1")
     inside = vals.join(bounds, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     distinct = inside.groupBy(*series, "_v", "_below", "_pos", "_k0", "_k1").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*series).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
@@ -128,10 +165,12 @@ def _select(vals: DataFrame, state: DataFrame, series, keys) -> DataFrame:
     picked = ranked.groupBy(*series).agg(
         _value_at("_k0").alias("_x0"), _value_at("_k1").alias("_x1"), F.first("_pos").alias("_pos")
     )
+    found = state.filter("_found").select(*series, F.col("_lo").alias("_x0"), F.col("_hi").alias("_x1"), "_pos")
+    picked = picked.unionByName(found)
     frac = F.col("_pos") - F.floor("_pos")
     between = F.col("_x0") + frac * (F.col("_x1") - F.col("_x0"))
-    # At an exact position the order statistic itself is the answer (also when it is infinite).
-    value = F.when(frac == 0, F.col("_x0")).otherwise(between)
+    # At an exact position or between equals the order statistic itself is the answer (also when it is infinite).
+    value = F.when((frac == 0) | (F.col("_x0") == F.col("_x1")), F.col("_x0")).otherwise(between)
     return picked.select(*keys, F.col("_prob").alias("prob"), value.alias("quantile"))
 
 
@@ -153,11 +192,3 @@ def exact_medians(df: DataFrame, columns: dict, keys: list[str] | None = None) -
     q = exact_quantiles(long, keys + ["_median_of"], "_x", [0.5])
     return q.groupBy(*keys).pivot("_median_of", list(columns)).agg(F.first("quantile"))
 
-
-def measure_quantiles(df: DataFrame, columns: dict, probs: list[float], keys: list[str] | None = None) -> DataFrame:
-    """Exact quantiles of several measures: `(keys..., measure, prob, quantile)`; measures without values are absent."""
-    keys = list(keys or [])
-    long = df.select(
-        *keys, F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), c.cast("double").alias("_x")) for n, c in columns.items()])).alias("_s")
-    ).select(*keys, "_s.measure", "_s._x")
-    return exact_quantiles(long, keys + ["measure"], "_x", probs)

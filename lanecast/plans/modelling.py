@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanecast.operators import evaluation, folds, models
+from lanecast.functions.columns import floor_prediction
+from lanecast.operators import evaluation, folds, market, models
 from lanecast.operators.checks import check_predictions, enforce
+from lanecast.operators.quantiles import exact_quantiles
 from lanecast.plans.common import coerced
 from lanecast.plans.evaluation import baseline_scores
 from lanecast.session import output_dir
@@ -36,23 +38,27 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_log_target(spark: SparkSession, folder: str) -> DataFrame:
-    fold = model_fold(spark, folder)
-    return models.predictions(models.fit_ridge(fold.train, fold.features, models.COMPARISON_ALPHA), fold.holdout)
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        model = models.fit_ridge(fold.train, fold.features, models.COMPARISON_ALPHA)
+    return models.predictions(model, fold.holdout)
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    fold = model_fold(spark, folder)
-    return models.predictions(models.fit_random_forest(fold.train, fold.features), fold.holdout)
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        model = models.fit_random_forest(fold.train, fold.features)
+    return models.predictions(model, fold.holdout)
 
 
 def randomized_forest(spark: SparkSession, folder: str) -> DataFrame:
-    fold = model_fold(spark, folder)
-    return models.predictions(models.fit_randomized_forest(fold.train, fold.features), fold.holdout)
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        model = models.fit_randomized_forest(fold.train, fold.features)
+    return models.predictions(model, fold.holdout)
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    fold = model_fold(spark, folder)
-    return models.predictions(models.fit_gradient_boosting(fold.train, fold.features), fold.holdout)
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        model = models.fit_gradient_boosting(fold.train, fold.features)
+    return models.predictions(model, fold.holdout)
 
 
 def _scores(named_predictions: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -65,13 +71,13 @@ def _scores(named_predictions: list[tuple[str, DataFrame]]) -> DataFrame:
 
 def temporal_model_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge, boosting, randomised trees and a forest on one prepared fold, ranked by holdout MAE."""
-    fold = model_fold(spark, folder)
-    fitted = [
-        ("Ridge", models.fit_ridge(fold.train, fold.features, models.COMPARISON_ALPHA)),
-        ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features)),
-        ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features)),
-        ("RandomForest", models.fit_random_forest(fold.train, fold.features)),
-    ]
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        fitted = [
+            ("Ridge", models.fit_ridge(fold.train, fold.features, models.COMPARISON_ALPHA)),
+            ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features)),
+            ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features)),
+            ("RandomForest", models.fit_random_forest(fold.train, fold.features)),
+        ]
     scores = _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted])
     out = output_dir(spark, "temporal_model_validation")
     scores.orderBy("mae").write.mode("overwrite").parquet(f"{out}/comparison")
@@ -80,12 +86,12 @@ def temporal_model_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_experiments(spark: SparkSession, folder: str) -> DataFrame:
     """The three baselines and the larger ensembles in one leaderboard, lowest MAE first."""
-    fold = model_fold(spark, folder)
-    fitted = [
-        ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features, "large")),
-        ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features, "large")),
-        ("RandomForest", models.fit_random_forest(fold.train, fold.features, "large")),
-    ]
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        fitted = [
+            ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features, "large")),
+            ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features, "large")),
+            ("RandomForest", models.fit_random_forest(fold.train, fold.features, "large")),
+        ]
     scores = baseline_scores(spark, folder).unionByName(
         _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted])
     )
@@ -96,8 +102,8 @@ def model_experiments(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_alpha_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """One ridge per penalty on one cached fold; the lowest holdout MAE (then the smaller alpha) is best."""
-    fold = model_fold(spark, folder)
-    path = models.fit_ridge_path(fold.train, fold.features, models.RIDGE_ALPHAS)
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        path = models.fit_ridge_path(fold.train, fold.features, models.RIDGE_ALPHAS)
     scored = models.ridge_path_predictions(path, fold.holdout)
     metrics = scored.agg(
         *[
@@ -121,24 +127,37 @@ def ridge_alpha_tuning(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chosen_ridge_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout errors of the chosen ridge fitted on the training fold, with the raw holdout inputs.
+
+    The raw equipment text is carried next to the cleaned columns, and the raw weight is the
+    cleaning's `weight_raw`.
+    """
+    loads = coerced(spark, folder)
+    holdout = folds.holdout_rows(loads).withColumn("_raw_equipment", F.col("equipment"))
+    with models.kept_training_rows(models.prepare_fold(folds.model_training_rows(loads), holdout)) as fold:
+        ridge = models.fit_ridge(fold.train, fold.features, models.FINAL_ALPHA)
+    scored = ridge.predict(fold.holdout)
+    return evaluation.residuals(
+        scored.withColumns({"equipment": F.col("_raw_equipment"), "weight": F.col("weight_raw")}).drop("_raw_equipment")
+    )
+
+
 def holdout_error_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The chosen ridge refitted on the training fold; holdout errors overall and per segment.
+    """Holdout errors of the chosen ridge: overall, per segment, and the hundred worst loads.
 
-    Returns one long table: `section` names the report (overall, equipment,
-    distance, weight, month, new_city) and `segment` the group within it.
-    Segments use the raw holdout inputs: the raw equipment text is carried next
-    to the cleaned columns and the raw weight is the cleaning's `weight_raw`.
+    Returns one long table: `section` names the report (overall, equipment, distance, weight,
+    month, new_city, worst_load) and `segment` the group within it, or the id of a load.
     """
     from lanecast.functions.columns import distance_band, weight_band
 
-    loads = coerced(spark, folder)
-    holdout = folds.holdout_rows(loads).withColumn("_raw_equipment", F.col("equipment"))
-    fold = models.prepare_fold(folds.model_training_rows(loads), holdout)
-    ridge = models.fit_ridge(fold.train, fold.features, models.FINAL_ALPHA)
-    scored = ridge.predict(fold.holdout).withColumns(
-        {"equipment": F.col("_raw_equipment"), "weight": F.col("weight_raw")}
+    train = folds.training_period(coerced(spark, folder))
+    res = evaluation.mark_new_cities(chosen_ridge_residuals(spark, folder), train)
+    worst = evaluation.top_errors(res).select(
+        F.lit("worst_load").alias("section"), F.col("load_id").alias("segment"), F.lit(1).cast("bigint").alias("rows"),
+        F.col("absolute_error").alias("mae"), F.col("absolute_error").alias("rmse"),
+        F.col("actual_rate").alias("actual_mean"), F.col("predicted_rate").alias("predicted_mean"),
     )
-    res = evaluation.mark_new_cities(evaluation.residuals(scored), folds.training_period(loads))
     overall = evaluation.error_overall(res).select(
         F.lit("overall").alias("section"), F.lit(None).cast("string").alias("segment"), "rows", "mae", "rmse",
         F.lit(None).cast("double").alias("actual_mean"), F.lit(None).cast("double").alias("predicted_mean"),
@@ -156,10 +175,96 @@ def holdout_error_analysis(spark: SparkSession, folder: str) -> DataFrame:
             "rows", "mae", "rmse", "actual_mean", "predicted_mean",
         )
         for name, expr in sections
-    ]
+    ] + [worst]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def error_by_lane(spark: SparkSession, folder: str, min_rows: int = 10) -> DataFrame:
+    """Holdout errors of the chosen ridge per directed route with at least `min_rows` loads, worst first."""
+    return evaluation.lane_errors(chosen_ridge_residuals(spark, folder), min_rows)
+
+
+# Groups of inputs by what the names of their features contain.
+FEATURE_GROUPS = {
+    "nothing": [],
+    "calendar": ["day_of"],
+    "coordinates": ["pickup", "delivery", "latitude", "longitude", "haversine"],
+    "market": ["market"],
+    "quote": ["quote"],
+    "market and quote": ["market", "quote"],
+    "weight": ["weight"],
+    "equipment": ["equipment"],
+}
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout scores of the chosen ridge refitted without each group of inputs, worst first."""
+    fitted = {}
+    with models.kept_training_rows(model_fold(spark, folder)) as fold:
+        pre = models.FeaturePreprocessor.fit(fold.train, fold.features)
+        for group, parts in FEATURE_GROUPS.items():
+            kept = [n for n in fold.features if not any(part in n for part in parts)]
+            fitted[group] = models.fit_ridge_path(fold.train, kept, [models.FINAL_ALPHA], pre.only(kept))[0]
+    scores = _scores([(group, models.predictions(m, fold.holdout)) for group, m in fitted.items()])
+    sizes = spark.createDataFrame([(g, len(m.preprocessor.features)) for g, m in fitted.items()], "model string, features int")
+    return scores.join(sizes, "model").select(
+        F.col("model").alias("left_out"), "features", "mae", "rmse", "r2"
+    ).orderBy(F.col("mae").desc(), "left_out")
+
+
+def improvement_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """The chosen ridge against a robust fit, each with and without what the lane was paid before."""
+    loads = coerced(spark, folder)
+    train = folds.model_training_rows(loads).withColumn("_train", F.lit(True))
+    rows = train.unionByName(folds.holdout_rows(loads).withColumn("_train", F.lit(False)))
+    paid = F.when(F.col("_train"), market.paid_per_mile())
+    out = output_dir(spark, "improvement_trials")
+    market.with_lane_history(rows, paid).drop(*(f"{k}_loads" for k in market.HISTORY_KEYS)).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    fold = models.prepare_fold(rows.where("_train").drop("_train"), rows.where("NOT _train").drop("_train"))
+    plain = [n for n in fold.features if n not in market.HISTORY_RATES]
+    fitted = {}
+    with models.kept_training_rows(fold):
+        for suffix, names in (("", plain), ("History", plain + market.HISTORY_RATES)):
+            fitted[f"Ridge{suffix}"] = models.fit_ridge(fold.train, names, models.FINAL_ALPHA)
+            fitted[f"Robust{suffix}"] = models.fit_robust(fold.train, names, models.FINAL_ALPHA)
+    scores = _scores([(name, models.predictions(m, fold.holdout)) for name, m in fitted.items()])
+    sizes = spark.createDataFrame([(n, len(m.preprocessor.features)) for n, m in fitted.items()], "model string, features int")
+    scores.join(sizes, "model").select("model", "features", "mae", "rmse", "r2").write.parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison").orderBy("mae")
+
+
+def error_factors(errors: DataFrame, levels: tuple[float, float]) -> tuple[float, float]:
+    """The two quantiles of actual over predicted rate."""
+    factors = errors.select((F.col("actual_rate") / F.col("predicted_rate")).alias("_f"))
+    found = {r["prob"]: r["quantile"] for r in exact_quantiles(factors, [], "_f", list(levels)).collect()}
+    return found[levels[0]], found[levels[1]]
+
+
+def price_ranges(spark: SparkSession, folder: str, levels: tuple[float, float] = (0.1, 0.9)) -> DataFrame:
+    """A low and a high price beside every predicted one, as far apart as the model's holdout errors.
+
+    Writes how many October loads fall inside the ranges that September's errors alone would give.
+    """
+    out = output_dir(spark, "price_ranges")
+    errors = chosen_ridge_residuals(spark, folder).select("date", "actual_rate", "predicted_rate")
+    errors.write.parquet(f"{out}/holdout_errors")
+    errors = spark.read.parquet(f"{out}/holdout_errors")
+    september, october = (errors.where(F.month("date") == month) for month in (9, 10))
+    if not september.isEmpty():
+        low, high = (F.greatest(F.col("predicted_rate") * f, F.lit(1.0)) for f in error_factors(september, levels))
+        inside = F.avg(F.col("actual_rate").between(low, high).cast("double"))
+        october.agg(F.count(F.lit(1)).alias("october_loads"), inside.alias("share_inside")).write.json(f"{out}/coverage")
+    low, high = error_factors(errors, levels)
+    priced = price_open_loads(fit_final_model(spark, folder), read_table(spark, folder, "open_loads"))
+    return priced.withColumns(
+        {
+            "low_rate": floor_prediction(F.col("predicted_rate") * low),
+            "high_rate": floor_prediction(F.col("predicted_rate") * high),
+        }
+    )
+
+
 # ---------------------------------------------------------------- final model and scoring
 
 
@@ -260,7 +365,18 @@ def scenario_cities(scenarios: DataFrame) -> DataFrame:
 
 
 def city_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    lookup = city_lookup(folds.final_training_rows(coerced(spark, folder)), scenario_cities(read_table(spark, folder, "scenario_inputs")))
+    """Coordinates of every scenario city; writes how many of them no training load touches."""
+    cities = scenario_cities(read_table(spark, folder, "scenario_inputs"))
+    out = output_dir(spark, "city_coordinates")
+    return _looked_up(folds.final_training_rows(coerced(spark, folder)), cities, out)
+
+
+def _looked_up(training_rows: DataFrame, cities: DataFrame, out: str) -> DataFrame:
+    """The city lookup, written once, with the number of cities not found beside it."""
+    spark = cities.sparkSession
+    city_lookup(training_rows, cities).write.parquet(f"{out}/city_lookup")
+    lookup = spark.read.parquet(f"{out}/city_lookup")
+    lookup.agg(F.count_if(F.col("found_as").isNull()).alias("cities_not_found")).write.json(f"{out}/lookup_misses")
     return lookup
 
 
@@ -285,11 +401,12 @@ def default_absent_features(spark: SparkSession, folder: str) -> DataFrame:
 SCENARIO_COLUMNS = ["scenario_id", "pickup", "delivery", "distance", "equipment", "weight", "date", "predicted_rate"]
 
 
-def price_scenarios(bundle: models.PriceModelBundle, training_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+def price_scenarios(
+    bundle: models.PriceModelBundle, training_rows: DataFrame, scenarios: DataFrame, lookup: DataFrame
+) -> DataFrame:
     """Scenario rows priced with city coordinates from training rows and market inputs set to training medians."""
     from lanecast.functions.columns import parse_date
 
-    lookup = city_lookup(training_rows, scenario_cities(scenarios))
     pick = lookup.select(F.col("city").alias("pickup"), F.col("lat").alias("pickup_lat"), F.col("lon").alias("pickup_lon"))
     drop = lookup.select(F.col("city").alias("delivery"), F.col("lat").alias("delivery_lat"), F.col("lon").alias("delivery_lon"))
     rows = (
@@ -312,20 +429,16 @@ def price_scenarios(bundle: models.PriceModelBundle, training_rows: DataFrame, s
 
 
 def december_scenario_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Prices every scenario lane for each December day; writes the CSV and per-scenario chart data."""
+    """Prices every scenario lane for each December day; writes the CSV and the chart data."""
     training = folds.final_training_rows(coerced(spark, folder))
     bundle = models.fit_price_model(training, models.FINAL_ALPHA)
     scenarios = read_table(spark, folder, "scenario_inputs")
     out = output_dir(spark, "december_scenario_forecast")
-    lookup = city_lookup(training, scenario_cities(scenarios))
-    lookup.agg(F.sum(F.when(F.col("found_as").isNull(), 1).otherwise(0)).alias("cities_not_found")).write.mode(
-        "overwrite"
-    ).json(f"{out}/lookup_misses")
-    priced = price_scenarios(bundle, training, scenarios)
+    lookup = _looked_up(training, scenario_cities(scenarios), out)
+    priced = price_scenarios(bundle, training, scenarios, lookup)
     priced.write.mode("overwrite").parquet(f"{out}/priced")
     result = spark.read.parquet(f"{out}/priced")
     write_csv(result.orderBy("scenario_id", "date"), f"{out}/scenarios_csv")
-    result.select("scenario_id", "date", "predicted_rate").write.mode("overwrite").partitionBy("scenario_id").parquet(
-        f"{out}/chart_data"
-    )
+    chart = result.select("scenario_id", "date", "predicted_rate").orderBy("scenario_id", "date")
+    chart.write.mode("overwrite").parquet(f"{out}/chart_data")
     return result.orderBy("scenario_id", "date")

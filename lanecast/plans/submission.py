@@ -33,7 +33,7 @@ def validate_submission(spark: SparkSession, folder: str, strict: bool = False)
     """Pass or fail of the priced file and of the completed scenarios.
 
     In strict mode a failure raises naming the first failed rule. When the
-    scenarios pass, their per-scenario chart data (date, rate) is written sorted by date.
+    scenarios pass, their chart data is written as one table sorted by scenario and date.
     """
     predictions = checks.check_predictions(
         read_table(spark, folder, "rate_submissions"), read_table(spark, folder, "rate_template")
@@ -53,7 +53,5 @@ def validate_submission(spark: SparkSession, folder: str, strict: bool = False)
         out = output_dir(spark, "validate_submission")
         read_table(spark, folder, "scenario_submissions").select(
             "scenario_id", F.to_date("date").alias("date"), "predicted_rate"
-        ).repartition("scenario_id").sortWithinPartitions("scenario_id", "date").write.mode("overwrite").partitionBy(
-            "scenario_id"
-        ).parquet(f"{out}/chart_data")
+        ).orderBy("scenario_id", "date").write.mode("overwrite").parquet(f"{out}/chart_data")
     return spark.createDataFrame(rows, result.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.operators.cleaning import coerce_types, require_columns
-from lanecast.sources.tables import LOADS_SCHEMA
+from lanecast.sources.tables import LOADS_SCHEMA, read_csv
 
 QUARANTINE_REASONS = ("invalid_date", "distance_not_positive")
 
@@ -14,7 +14,7 @@ QUARANTINE_REASONS = ("invalid_date", "distance_not_positive")
 def read_declared(spark: SparkSession, path: str, schema=LOADS_SCHEMA, fmt: str = "parquet") -> DataFrame:
     """Reads raw loads with the declared schema; an input lacking a required column is refused."""
     if fmt == "csv":
-        df = spark.read.option("header", True).option("nullValue", "NA").schema(schema).csv(path)
+        df = read_csv(spark, path, schema)
     else:
         stored = spark.read.parquet(path)
         require_columns(stored)
@@ -48,12 +48,7 @@ def ingest_loads(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, D
     Returns both tables read back from storage, so callers start from the
     written data rather than the raw lineage.
     """
-    from pyspark import StorageLevel
-
-    raw = read_declared(spark, path)
-    staged = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    good, bad = split_ingest(staged)
+    good, bad = split_ingest(read_declared(spark, path))
     good.write.mode("overwrite").parquet(f"{out}/typed")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    staged.unpersist()
     return spark.read.parquet(f"{out}/typed"), spark.read.parquet(f"{out}/quarantine")

@@ -6,7 +6,8 @@ declared schemas keep them as strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOAD_FIELDS = [
@@ -74,12 +75,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV. With a schema the columns are typed on read; empty fields and `NA` are missing."""
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+# Fields that stand for a missing value, besides empty ones.
+MISSING_TEXTS = [
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed, comma-separated UTF-8 files with the columns of `schema`, in that order.
+
+    Quotes inside quoted fields are doubled, and such fields may hold line breaks, so one task reads a
+    file: keep large tables in many files. Empty fields and those in `MISSING_TEXTS`, quoted or not,
+    are null; other text is unchanged. An absent path, other columns, a row of another length and a
+    number that isn't one raise an error.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    reader = spark.read.schema(texts).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    raw = reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"').csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        return F.when(~text.isin("", *MISSING_TEXTS), text).cast(field.dataType).alias(field.name)
+
+    return raw.select(*(typed(f) for f in schema.fields))
 
 
 def dtype_name(data_type: T.DataType) -> str:

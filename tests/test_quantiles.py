@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from lanecast.operators.quantiles import exact_medians, exact_quantiles
+from lanecast.operators.quantiles import exact_medians, exact_order_statistics, exact_quantiles
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,16 @@ def test_infinite_values_are_ranked_exactly(spark):
     df = spark.createDataFrame(rows, "v double")
     got = {r.prob: r.quantile for r in exact_quantiles(df, [], "v", [0.0, 0.5, 1.0], max_candidates=10, buckets=4).collect()}
     assert got[0.0] == float("-inf") and got[1.0] == float("inf") and got[0.5] == 49.5
+
+
+def test_middle_values_either_side_of_a_wide_gap(spark):
+    values = [i / 1000 for i in range(500)] + [1e12 + i for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, [], "v", [0.5], max_candidates=10, buckets=4).first()["quantile"]
+    assert got == pytest.approx((0.499 + 1e12) / 2, rel=1e-12)
+
+
+def test_order_statistics_are_values_of_the_table(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(1, 31)], "v double")
+    got = {r.prob: r.quantile for r in exact_order_statistics(df, [], "v", [0.1, 0.5, 0.7]).collect()}
+    assert got == {0.1: 3.0, 0.5: 15.0, 0.7: 21.0}
