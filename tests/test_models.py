@@ -111,3 +111,19 @@ def test_plans_have_no_python_evaluation(spark, job):
 def test_scans_read_only_needed_columns(spark):
     plan = audit.route_overlap(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pickup:string,delivery:string>" in plan
+
+
+def test_robust_fit_finds_the_scale_of_reweighted_least_squares(spark, fold):
+    model = models.fit_robust(fold.train, fold.features, 0.01)
+    design = model.preprocessor.transform(fold.train).select(models.FEATURES_COL, "posted_rate").collect()
+    x = np.column_stack([np.array([r[0].toArray() for r in design]), np.ones(len(design))])
+    y = np.log1p(np.array([r[1] for r in design]))
+    penalty = np.diag([1.0] * len(fold.features) + [0.0])
+    bend, scale, weights = models.ROBUST_BEND, 1.0, np.ones(len(y))
+    for _ in range(300):
+        w = np.linalg.solve(x.T @ (x * weights[:, None]) + 0.01 * scale * penalty, x.T @ (weights * y))
+        error = np.abs(y - x @ w)
+        scale = np.sqrt(np.minimum(error**2, (bend * scale) ** 2).mean())
+        weights = np.minimum(1.0, bend * scale / np.maximum(error, 1e-12))
+    # The gradient search ends at its tolerance, a little before the minimum.
+    assert model.linear.scale == pytest.approx(scale, rel=5e-3)
