@@ -130,17 +130,16 @@ def ridge_alpha_tuning(spark: SparkSession, folder: str) -> DataFrame:
 def chosen_ridge_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout errors of the chosen ridge fitted on the training fold, with the raw holdout inputs.
 
-    The raw equipment text is carried next to the cleaned columns, and the raw weight is the
-    cleaning's `weight_raw`.
+    Cleaning fills equipment and weight, and the model scales its inputs in place, so the raw values are
+    carried beside them.
     """
+    raw = ["equipment", "distance", "weight"]
     loads = coerced(spark, folder)
-    holdout = folds.holdout_rows(loads).withColumn("_raw_equipment", F.col("equipment"))
+    holdout = folds.holdout_rows(loads).withColumn("_raw", F.struct(*raw))
     with models.kept_training_rows(models.prepare_fold(folds.model_training_rows(loads), holdout)) as fold:
         ridge = models.fit_ridge(fold.train, fold.features, models.FINAL_ALPHA)
     scored = ridge.predict(fold.holdout)
-    return evaluation.residuals(
-        scored.withColumns({"equipment": F.col("_raw_equipment"), "weight": F.col("weight_raw")}).drop("_raw_equipment")
-    )
+    return evaluation.residuals(scored.withColumns({c: F.col("_raw")[c] for c in raw}).drop("_raw"))
 
 
 def holdout_error_analysis(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,3 +127,10 @@ def test_robust_fit_finds_the_scale_of_reweighted_least_squares(spark, fold):
         weights = np.minimum(1.0, bend * scale / np.maximum(error, 1e-12))
     # The gradient search ends at its tolerance, a little before the minimum.
     assert model.linear.scale == pytest.approx(scale, rel=5e-3)
+
+
+def test_error_analysis_uses_the_raw_distance_and_weight(spark):
+    report = modelling.holdout_error_analysis(spark, sf_dir("sf0.001")).collect()
+    for section in ("distance", "weight"):
+        assert len([r for r in report if r.section == section]) > 2
+    assert len([r for r in report if r.section == "worst_load"]) == 100
