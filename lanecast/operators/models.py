@@ -180,6 +180,10 @@ class FeaturePreprocessor:
                 scaling[n] = (filled_mean, sd if sd > 0 else 1.0)
         return cls(list(names), medians, scaling)
 
+    def unscaled(self) -> "FeaturePreprocessor":
+        """The same fill values without scaling."""
+        return FeaturePreprocessor(self.features, self.medians)
+
     def only(self, names: list[str]) -> "FeaturePreprocessor":
         """The same preparation for some of the features."""
         return FeaturePreprocessor(
@@ -300,7 +304,7 @@ BOOSTING_MIN_LEAF = 20
 BOOSTING_DEPTH = 5
 BOOSTING_BINS = 255
 # Memory for split statistics per task.
-TREE_MEMORY_MB = 256
+TREE_MEMORY_MB = 128
 # Every task keeps split statistics for all nodes of a pass, which outweigh the rows themselves. A forest is
 # therefore fitted as several smaller ones side by side, each over few, well-filled partitions.
 FOREST_PARTS = 10
@@ -323,30 +327,43 @@ class TreeModel:
         return design.withColumn(out, mean).drop(FEATURES_COL, *columns)
 
 
-def _tree_design(train: DataFrame, names: list[str]) -> tuple[FeaturePreprocessor, DataFrame]:
+def _tree_design(train: DataFrame, pre: FeaturePreprocessor) -> DataFrame:
     """The assembled training rows, cached, in a layout that depends on the rows only.
 
     Tree learners draw their samples by partition, so the layout must not follow the number of cores.
     """
-    pre = FeaturePreprocessor.fit(train, names, scale=False)
     design = pre.transform(train).select(FEATURES_COL, F.col("posted_rate").alias("_label"), "load_id")
     partitions = 1 + train.count() // ROWS_PER_PARTITION
     design = design.repartition(partitions, "load_id", "_label").sortWithinPartitions("load_id", "_label")
-    return pre, design.drop("load_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return design.drop("load_id").persist(StorageLevel.MEMORY_AND_DISK)
+
 
+def fit_ensembles(
+    train: DataFrame, names: list[str], ensembles: dict[str, list], preprocessor: FeaturePreprocessor | None = None
+) -> dict[str, TreeModel]:
+    """Fit every ensemble, given as the learners of its parts, on one design.
 
-def _fit_trees(train: DataFrame, names: list[str], estimators: list) -> TreeModel:
-    """Fit all estimators on one design, side by side."""
+    Boosting is a long chain of short steps, forests are a few heavy ones. Beside boosting, forest parts leave one
+    core free, so that it need not queue behind them; the models do not depend on the order.
+    """
     from lanecast.session import checkpoint_dir
 
     checkpoint_dir(train.sparkSession)
-    pre, design = _tree_design(train, names)
+    learners = [learner for parts in ensembles.values() for learner in parts]
+    at_once = len(learners)
+    if any(isinstance(learner, GBTRegressor) for learner in learners):
+        at_once = max(1, train.sparkSession.sparkContext.defaultParallelism - 1)
+    pre = (preprocessor or FeaturePreprocessor.fit(train, names, scale=False)).unscaled()
+    design = _tree_design(train, pre)
     try:
-        with ThreadPoolExecutor(len(estimators)) as pool:
-            fitted = list(pool.map(lambda estimator: estimator.fit(design), estimators))
+        with ThreadPoolExecutor(1) as chain, ThreadPoolExecutor(at_once) as forests:
+            running = {
+                name: [(chain if isinstance(e, GBTRegressor) else forests).submit(e.fit, design) for e in parts]
+                for name, parts in ensembles.items()
+            }
+            return {name: TreeModel(pre, [job.result() for job in jobs]) for name, jobs in running.items()}
     finally:
         design.unpersist()
-    return TreeModel(pre, fitted)
 
 
 def _parts(forest: RandomForestRegressor, trees: int) -> list[RandomForestRegressor]:
@@ -354,7 +371,7 @@ def _parts(forest: RandomForestRegressor, trees: int) -> list[RandomForestRegres
     return [forest.copy().setNumTrees(trees // FOREST_PARTS).setSeed(SEED + i) for i in range(FOREST_PARTS)]
 
 
-def fit_random_forest(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
+def random_forest(setting: str = "default") -> list[RandomForestRegressor]:
     """Bagged forest: bootstrap samples, every feature considered at each split."""
     trees, depth, leaf = FOREST_SETTINGS[setting]
     est = RandomForestRegressor(
@@ -363,10 +380,10 @@ def fit_random_forest(train: DataFrame, names: list[str], setting: str = "defaul
         bootstrap=True, subsamplingRate=1.0, maxBins=32, seed=SEED, checkpointInterval=10,
         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
-    return _fit_trees(train, names, _parts(est, trees))
+    return _parts(est, trees)
 
 
-def fit_randomized_forest(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
+def randomized_forest(setting: str = "default") -> list[RandomForestRegressor]:
     """Unbagged forest whose randomness comes from a random third of the features per split.
 
     MLlib has no random split thresholds, so this stands in for extremely
@@ -379,18 +396,17 @@ def fit_randomized_forest(train: DataFrame, names: list[str], setting: str = "de
         bootstrap=False, maxBins=32, seed=SEED, checkpointInterval=10,
         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
     )
-    return _fit_trees(train, names, _parts(est, trees))
+    return _parts(est, trees)
 
 
-def fit_gradient_boosting(train: DataFrame, names: list[str], setting: str = "default") -> TreeModel:
+def gradient_boosting(setting: str = "default") -> list[GBTRegressor]:
     """Boosted trees with squared loss, shrinkage 0.05, depth-limited trees and 255 bins."""
-    est = GBTRegressor(
+    return [GBTRegressor(
         featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_raw_prediction",
         maxIter=BOOSTING_SETTINGS[setting], stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH,
         minInstancesPerNode=BOOSTING_MIN_LEAF, maxBins=BOOSTING_BINS, lossType="squared",
         seed=SEED, checkpointInterval=10,
-    )
-    return _fit_trees(train, names, [est])
+    )]
 
 
 def ridge_path_predictions(path: list[RidgeLogModel], df: DataFrame) -> DataFrame:

@@ -43,22 +43,30 @@ def ridge_log_target(spark: SparkSession, folder: str) -> DataFrame:
     return models.predictions(model, fold.holdout)
 
 
-def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+def _ensemble_predictions(spark: SparkSession, folder: str, learners: list) -> DataFrame:
     with models.kept_training_rows(model_fold(spark, folder)) as fold:
-        model = models.fit_random_forest(fold.train, fold.features)
+        model = models.fit_ensembles(fold.train, fold.features, {"model": learners})["model"]
     return models.predictions(model, fold.holdout)
 
 
+def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ensemble_predictions(spark, folder, models.random_forest())
+
+
 def randomized_forest(spark: SparkSession, folder: str) -> DataFrame:
-    with models.kept_training_rows(model_fold(spark, folder)) as fold:
-        model = models.fit_randomized_forest(fold.train, fold.features)
-    return models.predictions(model, fold.holdout)
+    return _ensemble_predictions(spark, folder, models.randomized_forest())
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    with models.kept_training_rows(model_fold(spark, folder)) as fold:
-        model = models.fit_gradient_boosting(fold.train, fold.features)
-    return models.predictions(model, fold.holdout)
+    return _ensemble_predictions(spark, folder, models.gradient_boosting())
+
+
+def _ensembles(setting: str) -> dict[str, list]:
+    return {
+        "HistGradientBoosting": models.gradient_boosting(setting),
+        "RandomForest": models.random_forest(setting),
+        "ExtraTrees": models.randomized_forest(setting),
+    }
 
 
 def _scores(named_predictions: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -72,13 +80,10 @@ def _scores(named_predictions: list[tuple[str, DataFrame]]) -> DataFrame:
 def temporal_model_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge, boosting, randomised trees and a forest on one prepared fold, ranked by holdout MAE."""
     with models.kept_training_rows(model_fold(spark, folder)) as fold:
-        fitted = [
-            ("Ridge", models.fit_ridge(fold.train, fold.features, models.COMPARISON_ALPHA)),
-            ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features)),
-            ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features)),
-            ("RandomForest", models.fit_random_forest(fold.train, fold.features)),
-        ]
-    scores = _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted])
+        pre = models.FeaturePreprocessor.fit(fold.train, fold.features)
+        ridge = models.fit_ridge_path(fold.train, fold.features, [models.COMPARISON_ALPHA], pre)[0]
+        fitted = {"Ridge": ridge} | models.fit_ensembles(fold.train, fold.features, _ensembles("default"), pre)
+    scores = _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted.items()])
     out = output_dir(spark, "temporal_model_validation")
     scores.orderBy("mae").write.mode("overwrite").parquet(f"{out}/comparison")
     return spark.read.parquet(f"{out}/comparison").orderBy("mae")
@@ -87,13 +92,9 @@ def temporal_model_validation(spark: SparkSession, folder: str) -> DataFrame:
 def model_experiments(spark: SparkSession, folder: str) -> DataFrame:
     """The three baselines and the larger ensembles in one leaderboard, lowest MAE first."""
     with models.kept_training_rows(model_fold(spark, folder)) as fold:
-        fitted = [
-            ("HistGradientBoosting", models.fit_gradient_boosting(fold.train, fold.features, "large")),
-            ("ExtraTrees", models.fit_randomized_forest(fold.train, fold.features, "large")),
-            ("RandomForest", models.fit_random_forest(fold.train, fold.features, "large")),
-        ]
+        fitted = models.fit_ensembles(fold.train, fold.features, _ensembles("large"))
     scores = baseline_scores(spark, folder).unionByName(
-        _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted])
+        _scores([(n, models.predictions(m, fold.holdout)) for n, m in fitted.items()])
     )
     out = output_dir(spark, "model_experiments")
     scores.write.mode("overwrite").parquet(f"{out}/leaderboard")

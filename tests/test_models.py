@@ -92,9 +92,10 @@ def test_ensembles_beat_the_median_baseline(spark):
     loads = coerced(spark, folder)
     fold = models.prepare_fold(folds.model_training_rows(loads), folds.holdout_rows(loads))
     median_mae = [r.mae for r in evaluation_jobs.baseline_leaderboard(spark, folder).collect() if r.model == "Global median"][0]
-    for fit in (models.fit_gradient_boosting, models.fit_randomized_forest, models.fit_random_forest):
-        mae = evaluation.regression_metrics(models.predictions(fit(fold.train, fold.features), fold.holdout)).first()["mae"]
-        assert mae < median_mae, fit.__name__
+    learners = {"boosting": models.gradient_boosting(), "randomized": models.randomized_forest(), "forest": models.random_forest()}
+    for name, model in models.fit_ensembles(fold.train, fold.features, learners).items():
+        mae = evaluation.regression_metrics(models.predictions(model, fold.holdout)).first()["mae"]
+        assert mae < median_mae, name
 
 
 PLANNED = [audit.numeric_summary, audit.value_counts, audit.route_overlap, preparation.clean_training_loads,
