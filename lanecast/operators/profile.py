@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from lanecast.functions.columns import nan_to_null, parse_date
 from lanecast.functions.stats import count_if, round_half_even
 from lanecast.operators.quantiles import exact_medians, exact_quantiles
+from lanecast.operators.ranks import counted_before
 from lanecast.sources.tables import dtype_name
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)
@@ -193,30 +194,9 @@ def value_counts(
 
 
 def sorted_ranks(counted: DataFrame) -> DataFrame:
-    """`rank` 1, 2, ... within each column by count descending, then value with null first, for every value.
-
-    A range-partitioned sort orders all values across tasks; each sorted
-    partition is numbered on its own and shifted by the row counts of the
-    partitions before it (a table of one row per partition and column), so no
-    task has to hold a whole column.
-    """
-    order = [F.col("column"), F.col("count").desc(), F.col("value").asc_nulls_first()]
-    parts = counted.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = parts.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", "column").orderBy(*order[1:]))
-    )
-    # Sizes come from the same numbered rows, so both sides read one sorted, shared subtree.
-    sizes = local.groupBy("_part", "column").agg(F.max("_local").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return local.join(offsets, ["_part", "column"]).select(
-        "column", "value", "count", (F.col("_offset") + F.col("_local")).cast("int").alias("rank")
-    )
+    """`rank` 1, 2, ... within each column by count descending, then value with null first, for every value."""
+    placed = counted_before(counted, ["column"], [F.col("count").desc(), F.col("value").asc_nulls_first()])
+    return placed.select("column", "value", "count", (F.col("_before") + 1).cast("int").alias("rank"))
 
 
 def date_coverage(tables: dict[str, DataFrame], date_column: str = "date") -> DataFrame:

@@ -1,39 +1,48 @@
-"""Exact average ranks without a single-partition sort.
+"""Exact ranks without a single-partition sort.
 
-Values are reduced to distinct values with their multiplicity, cut into
-ranges at approximate quantiles of each group, and ranked with a running count
-inside each range plus the count of all lower ranges. Every window therefore
-spans one range of one group, never a whole column.
+All rows are sorted across tasks and written once with the number of the task
+that held them. A running count within each task's rows, plus the counts of the
+tasks before it, gives every row its place. The number of ranges follows the
+session's shuffle partitions, so it grows with the cluster and the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
-RANGE_ACCURACY = 10000
+from lanecast.session import output_dir
 
 
-def average_ranks(df: DataFrame, groups: list[str], value: str, ranges: int = RANGES) -> DataFrame:
-    """Distinct `(groups..., value)` with `rank`: 1-based rank, ties sharing the average of their ranks."""
-    probs = [i / ranges for i in range(1, ranges)]
-    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = df.groupBy(*groups).agg(F.percentile_approx(value, probs, RANGE_ACCURACY).alias("_bounds"))
-    ranged = counts.join(bounds, groups).withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
-    per_range = ranged.groupBy(*groups, "_range").agg(F.sum("_n").alias("_rn"))
-    offsets = per_range.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_rn").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_rn")
-    inside = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+def counted_before(df: DataFrame, groups: list[str], order: list[Column], size: str | None = None) -> DataFrame:
+    """Adds `_before`: how many rows, or how much of `size`, come earlier within the group.
+
+    `order` has to be free of ties. The sorted rows are read back from files, since sorting them twice could cut
+    the ranges in different places.
+    """
+    spark = df.sparkSession
+    path = f"{output_dir(spark, 'sorted_rows')}/rows"
+    df.orderBy(*groups, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    amount = F.col(size) if size else F.lit(1)
+
+    def running(partition: list[str], by: list, value: Column) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    offsets = rows.groupBy("_part", *groups).agg(F.sum(amount).alias("_n_part")).select(
+        "_part", *groups, running(groups, ["_part"], F.col("_n_part")).alias("_offset")
+    )
     return (
-        ranged.join(offsets, groups + ["_range"])
-        .withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)) + F.col("_offset"))
-        .select(*groups, value, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias("rank"))
+        rows.withColumn("_local", running(["_part", *groups], order, amount))
+        .join(offsets, ["_part", *groups])
+        .withColumn("_before", F.col("_local") + F.col("_offset"))
+        .drop("_part", "_local", "_offset")
     )
+
+
+def average_ranks(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Distinct `(groups..., value)` with `rank`: 1-based rank, ties sharing the average of their ranks."""
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = counted_before(counts, groups, [F.col(value)], "_n")
+    return placed.select(*groups, value, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias("rank"))

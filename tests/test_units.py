@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanecast.functions.columns import distance_band, haversine_miles, parse_date, weight_band
 from lanecast.functions.stats import median, quantiles
 from lanecast.operators import checks, cleaning, explore, features, folds, models, profile
+from lanecast.operators.ranks import average_ranks
 from lanecast.sources.ingest import split_ingest
 from lanecast.sources.tables import LOADS_SCHEMA
 
@@ -182,3 +183,20 @@ def test_top_errors_rank_ties_by_id(spark):
     ])).withColumn("predicted_rate", F.lit(0.5))
     got = [(r["rank"], r["load_id"]) for r in top_errors(residuals(df), k=3).collect()]
     assert got == [(1, None), (2, "a"), (3, "b")]
+
+
+def test_value_ranks_have_no_gaps_when_spark_sorts_anew_for_each_use(spark):
+    values = spark.range(200_000).select(F.lit("equipment").alias("column"), F.col("id").cast("string").alias("value"),
+                                         (F.col("id") % 7).alias("count"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = profile.sorted_ranks(values).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranks) == (1, 200_000, 200_000)
+
+
+def test_average_ranks_share_ties_and_keep_groups_apart(spark):
+    rows = [("a", 3.0), ("a", 1.0), ("a", 3.0), ("a", 7.0), ("b", 2.0)]
+    got = {(r.g, r.x): r["rank"] for r in average_ranks(spark.createDataFrame(rows, "g string, x double"), ["g"], "x").collect()}
+    assert got == {("a", 1.0): 1.0, ("a", 3.0): 2.5, ("a", 7.0): 4.0, ("b", 2.0): 1.0}
