@@ -272,6 +272,11 @@ def fit_final_model(spark: SparkSession, folder: str) -> models.PriceModelBundle
     return models.fit_price_model(folds.final_training_rows(coerced(spark, folder)), models.FINAL_ALPHA)
 
 
+def final_model(spark: SparkSession, folder: str, bundle_path: str | None) -> models.PriceModelBundle:
+    """The model saved at `bundle_path`, or a newly fitted one if no path is given."""
+    return models.PriceModelBundle.load(spark, bundle_path) if bundle_path else fit_final_model(spark, folder)
+
+
 def metadata_frame(spark: SparkSession, bundle: models.PriceModelBundle) -> DataFrame:
     return spark.createDataFrame(
         [("Ridge", bundle.ridge.alpha, "log1p", "expm1", bundle.training_rows, len(bundle.features),
@@ -301,9 +306,7 @@ def price_open_loads(bundle: models.PriceModelBundle, open_loads: DataFrame) ->
 
 def score_open_loads(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Prices every open load with the final model, checks the ids against the template, writes the CSV."""
-    bundle = (
-        models.PriceModelBundle.load(spark, bundle_path) if bundle_path else fit_final_model(spark, folder)
-    )
+    bundle = final_model(spark, folder, bundle_path)
     out = output_dir(spark, "score_open_loads")
     priced = price_open_loads(bundle, read_table(spark, folder, "open_loads"))
     priced.write.mode("overwrite").parquet(f"{out}/staged")
@@ -428,10 +431,10 @@ def price_scenarios(
     )
 
 
-def december_scenario_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def december_scenario_forecast(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Prices every scenario lane for each December day; writes the CSV and the chart data."""
     training = folds.final_training_rows(coerced(spark, folder))
-    bundle = models.fit_price_model(training, models.FINAL_ALPHA)
+    bundle = final_model(spark, folder, bundle_path)
     scenarios = read_table(spark, folder, "scenario_inputs")
     out = output_dir(spark, "december_scenario_forecast")
     lookup = _looked_up(training, scenario_cities(scenarios), out)

@@ -31,6 +31,19 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The files at `path` with the columns they hold; an empty table of `schema` while no file has arrived.
+
+    A stream reads with the declared schema, which fills an absent column with nulls.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run(writer, once: bool = True):
     """Starts a query that processes all available input and stops; returns when it has stopped."""
     query = writer.trigger(availableNow=True).start() if once else writer.start()
@@ -67,8 +80,8 @@ def stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, f
     Each micro-batch writes `typed/batch=N` and `quarantine/batch=N`; a replay of
     batch N after a failure overwrites exactly those folders.
     """
+    require_columns(stored_rows(spark, source, LOADS_SCHEMA))
     stream = read_stream(spark, source, LOADS_SCHEMA, files_per_batch)
-    require_columns(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_ingest(batch)
@@ -122,7 +135,8 @@ def stream_guards(spark: SparkSession, source: str, out: str, checkpoint: str, d
     from lanecast.functions.columns import nan_to_null, parse_date
 
     stream = read_stream(spark, source, LOADS_SCHEMA, files_per_batch)
-    missing = sum(1 for c in REQUIRED_COLUMNS if c not in stream.columns)
+    stored = stored_rows(spark, source, LOADS_SCHEMA).columns
+    missing = sum(1 for c in REQUIRED_COLUMNS if c not in stored)
     counts = stream.agg(
         count_if(parse_date("date").isNull()).alias("invalid_date"),
         count_if(nan_to_null("distance") <= 0).alias("distance_not_positive"),

@@ -8,8 +8,10 @@ import pytest
 
 from conftest import sf_dir
 from lanecast.operators import cleaning
+from lanecast.operators.cleaning import GuardViolation
 from lanecast.operators.models import fit_price_model
 from lanecast.operators import folds
+from lanecast.plans import streams
 from lanecast.plans.modelling import price_open_loads
 from lanecast.sources.ingest import split_ingest
 from lanecast.sources.tables import read_table, table_path
@@ -112,3 +114,24 @@ def test_stream_scores_equal_batch_scores(spark, workdir):
     w = dict((r.load_id, r.predicted_rate) for r in want.collect())
     assert set(g) == set(w)
     assert all(abs(g[k] - w[k]) <= 1e-9 * w[k] for k in w)
+
+
+def test_stream_job_goes_on_in_its_folder_and_sees_missing_columns(spark, workdir):
+    chunks = _chunks(table_path(sf_dir("sf0.001"), "loads"), 2)
+    source, work = os.path.join(workdir, "loads.parquet"), os.path.join(workdir, "work")
+    os.makedirs(source)
+    _feed(source, chunks, 1)
+    assert streams.stream_ingest_loads(spark, workdir, work).count() <= chunks[0].num_rows
+    _feed(source, chunks, 2, start=1)
+    typed = streams.stream_ingest_loads(spark, workdir, work)
+    good, _ = split_ingest(read_table(spark, sf_dir("sf0.001"), "loads"))
+    assert _rows(typed) == _rows(good.select(typed.columns))
+
+    bare = os.path.join(workdir, "bare")
+    os.makedirs(bare)
+    pq.write_table(chunks[0].drop_columns(["market_index"]), os.path.join(bare, "part.parquet"))
+    with pytest.raises(GuardViolation):
+        jobs.stream_ingest(spark, bare, os.path.join(workdir, "a"), os.path.join(workdir, "b"))
+    jobs.stream_guards(spark, bare, os.path.join(workdir, "c"), os.path.join(workdir, "d"))
+    got = {r.rule: r.violations for r in jobs.read_latest_version(spark, os.path.join(workdir, "c"), jobs.GUARD_SCHEMA).collect()}
+    assert got["missing_column"] == 1
