@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.common import read_corpus, shared_copy
-from lanecast.llm.mixing import mix, seen_in_one_pass
+from lanecast.llm.mixing import mix, times_seen
 from lanecast.llm.packing import pack
 from lanecast.llm.personal import without_personal_data
 from lanecast.llm.quality import quality_rules
@@ -49,9 +49,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the wanted shares of the domains leave no room for."""
+    """Drop or repeat documents so that the domains have the wanted shares of the text."""
     mixed = mix(docs, labelled_domains(read_corpus(spark, folder, "labels")), DOMAIN_SHARES, result="__mix")
-    return mixed.where(seen_in_one_pass(F.col("__mix.rate"))).select(docs.columns)
+    copies = F.array_repeat(F.lit(0), times_seen(F.col("__mix.rate"), "doc_id", "text"))
+    return mixed.select(*docs.columns, F.explode(copies).alias("__copy")).drop("__copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

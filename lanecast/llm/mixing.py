@@ -131,6 +131,10 @@ def mix(
     return scored.select(*kept, verdict.alias(result))
 
 
-def seen_in_one_pass(rate: Column) -> Column:
-    """Whether a pass over the data that repeats no document holds it: rates are rounded, and at most one."""
-    return rate >= 0.5
+def times_seen(rate: Column, *key: str) -> Column:
+    """How often one pass over the data holds a document: its rate, rounded up or down by a hash of `key`.
+
+    The part after the point is the chance of rounding up, so expected totals are those of the rates.
+    """
+    chance = F.pmod(F.xxhash64(F.lit("times seen"), *key), F.lit(1 << 32)) / F.lit(1 << 32)
+    return F.floor(rate + chance).cast("int")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lanecast.llm.mixing import mix
+from lanecast.llm.mixing import mix, times_seen
 from lanecast.llm.quotations import link_quotations
 
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
@@ -49,6 +49,23 @@ def test_mixing_without_labels_or_rows(corpus):
     assert mix(corpus.limit(0), corpus, TARGETS).count() == 0
 
 
+def test_rounded_rates_keep_expected_totals(spark):
+    rows = spark.range(20000).withColumn("rate", F.element_at(F.array(*map(F.lit, (0.0, 0.3, 1.0, 2.6))), F.expr("int(id % 4) + 1")))
+    seen = rows.groupBy("rate").agg(F.avg(times_seen(F.col("rate"), "id")).alias("mean")).collect()
+    assert all(abs(r["mean"] - r.rate) < 0.03 for r in seen)
+    assert {r["mean"] for r in seen if r.rate in (0.0, 1.0)} == {0.0, 1.0}
+
+
+def test_pipeline_mixture_meets_the_shares(spark, corpus, tmp_path):
+    # Three quarters of the documents are poor, so most of them have to go and good ones repeat.
+    docs = corpus.where("domain = 'poor' OR (domain = 'good' AND doc_id % 6 = 0 AND doc_id % 18 != 0)").checkpoint()
+    docs.selectExpr("doc_id", "int(domain = 'good') AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mix_domains(spark, docs.drop("domain"), str(tmp_path)).join(docs.select("doc_id", "domain"), "doc_id")
+    words = {r.domain: r.n for r in mixed.groupBy("domain").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert 0.03 < words["poor"] / sum(words.values()) < 0.14
+    assert abs(sum(words.values()) / docs.agg(F.sum(F.size(F.split("text", " ")))).first()[0] - 1) < 0.15
+
+
 # Made-up messages: (id, mailbox, sent, text).
 MESSAGES = [
     (1, "a", 1, "Shall we ship the load on Monday?\nThe dock opens at six."),
