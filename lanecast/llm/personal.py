@@ -27,7 +27,7 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/:@]+:[^\s/@]+)@[A-Za-z0-9-]")
-ACCOUNT = re.compile(r"(?:[ _-](?:no|nr|number|id|key))?\.?[ \t]*[:=#][ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,63})")
+ACCOUNT = re.compile(r"(?:[ _-](?:no|nr|number|id|key))?\.?[ \t]*[:=#][ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
 ACCOUNT_CUES = ("account", "acct", "iban", "passport", "customer", "token", "secret", "api", "password")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 

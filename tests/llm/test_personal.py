@@ -48,6 +48,12 @@ def test_cues_add_logins_and_accounts():
     assert not find_spans("accountable: nothing to report, our account: closed")
 
 
+def test_long_identifiers_are_found_to_their_end():
+    for key in ("a1" * 50, "x" * 90 + "7", "k-" * 3000 + "0"):  # made up
+        assert find_spans(f"token: {key}, next") == [(7, 7 + len(key), "account")]
+        assert mask(f"token: {key}, next") == "token: <account>, next"
+
+
 def test_tables_keep_rows_and_columns(documents):
     docs = documents(TEXTS + TEXTS[:1])
     found = {r.doc_id: len(r.spans) for r in personal_data(docs).collect()}
