@@ -1,9 +1,9 @@
 """Quality rules: repetition measures of each text, and lines that too many documents of a host share.
 
 Everything here is built from DataFrame functions. A line counts as boilerplate when many
-documents of its host carry it and those documents mostly say something else. Lines of copied
-documents are frequent too, but there nearly the whole document is; they are left alone, since
-removing them would delete every copy instead of all but one.
+different documents of its host carry it. Copies of one text count as one document, however many
+there are: otherwise all their lines would be frequent, and removing those would delete every copy
+instead of all but one.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ SYMBOLS = "#*$%&|<>"
 class QualityLimits(NamedTuple):
     min_words: int = 20
     max_repeat_percent: int = 30
-    #: A line is frequent in more documents of a host than both of these allow.
+    #: A line is boilerplate in more different documents of a host than both of these allow.
     line_documents: int = 20
     line_share: float = 0.002
-    #: Frequent lines are boilerplate if they make up at most this share of their documents on average.
-    boilerplate_share: float = 0.3
+    #: Documents with the same longest line are copies if lines found elsewhere are more than this share of their words.
+    copy_share: float = 0.9
     #: A document is depleted if boilerplate is more than this share of its lines' words.
     depleted_share: float = 0.5
 
@@ -115,28 +115,40 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     lines = F.array_compact(F.array_distinct(_line_keys(F.col("__text"))))
     keyed = rows.select(*document, "__host", lines.alias("__keys"))
     n_words = F.aggregate("__keys", F.lit(0).cast("long"), lambda t, k: t + k.bitwiseAND(F.lit(65535)))
+    keyed = keyed.withColumns({"__total": n_words, "__content": F.xxhash64(F.array_sort("__keys"))})
     lines = shared_copy(
-        keyed.withColumn("__total", n_words).select(*document, "__host", "__total", F.explode("__keys").alias("__key")),
-        "lines",
+        keyed.select(*document, "__host", "__total", "__content", F.explode("__keys").alias("__key")), "lines"
     )
-    per_host = rows.groupBy("__host").agg((F.count("*") * limits.line_share).alias("__limit"))
+    limit = F.greatest(F.lit(limits.line_documents), F.count_distinct("__content") * limits.line_share)
+    per_host = lines.groupBy(F.col("__host").alias("__of")).agg(limit.alias("__limit"))
+    # Counted with copies first: that is cheap, and leaves few lines to count without them.
     frequent = (
         lines.groupBy("__host", "__key")
         .agg(F.count("*").alias("__n"))
-        .where(F.col("__n") > limits.line_documents)
-        .join(per_host.withColumnRenamed("__host", "__of"), F.col("__host").eqNullSafe(F.col("__of")))
+        .join(per_host, F.col("__host").eqNullSafe(F.col("__of")))
         .where(F.col("__n") > F.col("__limit"))
-        .select(F.col("__host").alias("__of"), F.col("__key").alias("__is"))
+        .select("__of", F.col("__key").alias("__is"), "__limit")
     )
     same_line = F.col("__host").eqNullSafe(F.col("__of")) & (F.col("__key") == F.col("__is"))
     n_words = F.col("__key").bitwiseAND(F.lit(65535))
-    found = shared_copy(lines.join(frequent, same_line, "left_semi"), "frequent-lines")
-    shares = found.groupBy(*document).agg((F.sum(n_words) / F.first("__total")).alias("__frequent"))
+    found = shared_copy(lines.join(frequent, same_line).drop("__of", "__is"), "frequent-lines")
+    contents = (
+        found.select("__host", "__content", "__total", "__limit", "__key")
+        .distinct()
+        .groupBy("__host", "__content", "__total", "__limit")
+        .agg(
+            F.collect_list("__key").alias("__keys"),
+            F.sum(n_words).alias("__frequent"),
+            F.max(F.struct(n_words, "__key"))["__key"].alias("__longest"),
+        )
+    )
+    copied = F.col("__frequent") > limits.copy_share * F.col("__total")
     boilerplate = (
-        found.join(_renamed(shares), _same_document())
-        .groupBy("__host", "__key")
-        .agg(F.avg("__frequent").alias("__mean"))
-        .where(F.col("__mean") <= limits.boilerplate_share)
+        contents.withColumn("__content", F.when(copied, F.col("__longest")).otherwise(F.col("__content")))
+        .select("__host", "__content", "__limit", F.explode("__keys").alias("__key"))
+        .groupBy("__host", "__key", "__limit")
+        .agg(F.count_distinct("__content").alias("__n"))
+        .where(F.col("__n") > F.col("__limit"))
         .select(F.col("__host").alias("__of"), F.col("__key").alias("__is"))
     )
     return (
@@ -168,8 +180,8 @@ def quality_rules(
     `base_failed` (too few words, or too many of them in repeated windows), `n_removed_lines`,
     `kept` (false for failed and depleted documents) and `text` (without boilerplate lines).
 
-    A null text counts as empty and fails; null hosts form one host; repeated rows each count
-    as a document; an empty table stays empty.
+    A null text counts as empty and fails; null hosts form one host; repeated rows are judged
+    alike and count as one document; an empty table stays empty.
     """
     rows = docs.select(
         F.struct(*(F.col(c) for c in docs.columns)).alias("__row"),

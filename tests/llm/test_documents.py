@@ -139,6 +139,22 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert found[100].n_removed_lines == 0
 
 
+def test_copies_hide_no_boilerplate(spark):
+    def line(name, n=10):
+        return " ".join(f"{name}w{j}" for j in range(n))
+
+    notice, template = line("notice"), "\n".join(line(f"menu{i}") for i in range(7))
+    copied = "\n".join(line(f"copied{i}") for i in range(20))
+    rows = [(i, f"{line(f'own{i}', 190)}\n{notice}", "mixed") for i in range(30)]
+    rows += [(100 + i, f"{copied}\n{notice}", "mixed") for i in range(30)]
+    rows += [(200 + i, f"{template}\n{line(f'page{i}', 30)}", "template") for i in range(30)]
+    near = [copied.replace(line(f"copied{i % 20}"), line(f"edit{i}")) for i in range(60)]
+    rows += [(300 + i, text, "near copies") for i, text in enumerate(near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.quality.text for r in quality_rules(docs).where("quality.kept").collect()}
+    assert found == {i: text.removesuffix(f"\n{notice}") for i, text, host in rows if host != "template"}
+
+
 def test_golay_neighbours_share_an_index():
     random = np.random.default_rng(5)
     words = random.integers(0, 1 << 23, 3000)
