@@ -50,7 +50,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop or repeat documents so that the domains have the wanted shares of the text."""
-    mixed = mix(docs, labelled_domains(read_corpus(spark, folder, "labels")), DOMAIN_SHARES, result="__mix")
+    labelled = labelled_domains(read_corpus(spark, folder, "labels"))
+    mixed = mix(docs, labelled, DOMAIN_SHARES, word_tokenizer(), result="__mix")
     copies = F.array_repeat(F.lit(0), times_seen(F.col("__mix.rate"), "doc_id", "text"))
     return mixed.select(*docs.columns, F.explode(copies).alias("__copy")).drop("__copy")
 

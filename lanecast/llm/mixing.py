@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm.common import shared_copy, whole_text
+from lanecast.llm.tokens import token_counts
 
 FEATURES = 1 << 16
 #: The classifier learns from at most so many labelled documents, taken in the order of a hash of their ids.
@@ -49,19 +50,19 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def fit_rates(rows: DataFrame, targets: list[float]) -> np.ndarray:
     """Coefficients c with which max(0, 1 - c.posterior) is every row's rate.
 
-    `rows` has `n_words` and `posterior`. Each step sums, over all rows, the totals under the
+    `rows` has `n_tokens` and `posterior`. Each step sums, over all rows, the totals under the
     current rates and their curvature, goes down the gradient scaled by it, and projects rates
     below zero back to zero. It ends when the totals are balanced.
     """
     k = len(targets)
     p = [F.coalesce(F.get("posterior", F.lit(i)), F.lit(0.0)) for i in range(k)]
-    n_words = F.sum("n_words").alias("all")
+    n_tokens = F.sum("n_tokens").alias("all")
     goal, at, step, last = np.array(targets) / sum(targets), np.zeros(k), np.zeros(k), np.inf
     for _ in range(MOST_STEPS):
         rate = rate_of(at)
-        sums = [F.sum(F.col("n_words") * p[i] * rate) for i in range(k)]
-        curvature = [F.sum(F.when(rate > 0, F.col("n_words") * p[i] * p[j])) for i in range(k) for j in range(k)]
-        total, *found = rows.agg(n_words, *sums, *curvature).first()
+        sums = [F.sum(F.col("n_tokens") * p[i] * rate) for i in range(k)]
+        curvature = [F.sum(F.when(rate > 0, F.col("n_tokens") * p[i] * p[j])) for i in range(k) for j in range(k)]
+        total, *found = rows.agg(n_tokens, *sums, *curvature).first()
         if not total:
             return at
         found = np.array([x or 0.0 for x in found]) / total
@@ -90,6 +91,7 @@ def mix(
     docs: DataFrame,
     labelled: DataFrame,
     targets: Mapping[str, float],
+    tokenizer: str,
     doc_id: str = "doc_id",
     text: str = "text",
     result: str = "mix",
@@ -98,7 +100,8 @@ def mix(
 
     `labelled` has the id column and `domain`, one of the keys of `targets`; other domains and
     nulls are not learned from. The fields are `n_words`, `posterior` (in the order of `targets`)
-    and `rate`, how often the document should be seen. Null and empty texts are judged by their
+    and `rate`, how often the document should be seen. The targets are shares of the tokens that
+    the file `tokenizer` makes of the texts. Null and empty texts are judged by their
     lack of words; repeated rows count each. Without any labelled document all rates are 1.
     """
     domains = list(targets)
@@ -125,8 +128,10 @@ def mix(
         sample.coalesce(TRAINING_TASKS)
     )
     scored = model.transform(_with_features(rows))
-    scored = shared_copy(scored.select("__row", "n_words", vector_to_array("probability").alias("posterior")), "scored")
-    coefficients = fit_rates(scored.select("n_words", "posterior"), list(targets.values()))
+    scored = scored.select("__row", "n_words", vector_to_array("probability").alias("posterior"), "__text")
+    scored = token_counts(scored, tokenizer, ("__row", "n_words", "posterior"), "__text").drop("n_bytes")
+    scored = shared_copy(scored, "scored")
+    coefficients = fit_rates(scored.select("n_tokens", "posterior"), list(targets.values()))
     verdict = F.struct("n_words", "posterior", rate_of(coefficients).alias("rate"))
     return scored.select(*kept, verdict.alias(result))
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lanecast.llm.mixing import mix, times_seen
+from lanecast.llm.queries import word_tokenizer
 from lanecast.llm.quotations import link_quotations
+from lanecast.llm.tokens import token_counts
 
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 
@@ -33,24 +35,34 @@ def corpus(spark):
 
 def test_held_out_documents_get_rates_that_meet_the_targets(corpus):
     known = corpus.where("doc_id % 2 = 0").select("doc_id", "domain")
-    rows = mix(corpus, known, TARGETS).where("doc_id % 2 = 1").collect()
+    rows = mix(corpus, known, TARGETS, word_tokenizer()).where("doc_id % 2 = 1").collect()
     best = [list(TARGETS)[int(np.argmax(r.mix.posterior))] for r in rows]
     assert np.mean([a == r.domain for a, r in zip(best, rows)]) > 0.9
-    every = mix(corpus, known, TARGETS).select("mix.*").collect()
+    every = mix(corpus, known, TARGETS, word_tokenizer()).select("mix.*").collect()
     words = np.array([r.n_words * r.rate for r in every])
     shares = words @ np.array([r.posterior for r in every]) / sum(r.n_words for r in every)
     assert np.abs(shares - list(TARGETS.values())).max() < 0.05
     assert min(r.rate for r in every) >= 0
 
 
+def test_targets_are_shares_of_tokens(corpus):
+    # Symbols are no words, but many tokens.
+    symbols = F.when(F.col("domain") == "poor", F.repeat(F.lit(" $ % & #"), 60)).otherwise("")
+    docs = corpus.withColumn("text", F.concat("text", symbols))
+    mixed = mix(docs, docs.select("doc_id", "domain"), TARGETS, word_tokenizer())
+    rows = token_counts(mixed, word_tokenizer(), ("domain", "mix")).collect()
+    total = sum(r.n_tokens for r in rows)
+    assert abs(sum(r.n_tokens * r.mix.rate for r in rows if r.domain == "poor") / total - 0.1) < 0.03
+
+
 def test_mixing_without_labels_or_rows(corpus):
     nobody = corpus.select("doc_id", "domain").limit(0)
-    assert {r.rate for r in mix(corpus, nobody, TARGETS).select("mix.rate").collect()} == {1.0}
-    assert mix(corpus.limit(0), corpus, TARGETS).count() == 0
+    assert {r.rate for r in mix(corpus, nobody, TARGETS, word_tokenizer()).select("mix.rate").collect()} == {1.0}
+    assert mix(corpus.limit(0), corpus, TARGETS, word_tokenizer()).count() == 0
 
 
 def test_rounded_rates_keep_expected_totals(spark):
-    rows = spark.range(20000).withColumn("rate", F.element_at(F.array(*map(F.lit, (0.0, 0.3, 1.0, 2.6))), F.expr("int(id % 4) + 1")))
+    rows = spark.range(20000).withColumn("rate", F.expr("element_at(array(0D, 0.3D, 1D, 2.6D), int(id % 4) + 1)"))
     seen = rows.groupBy("rate").agg(F.avg(times_seen(F.col("rate"), "id")).alias("mean")).collect()
     assert all(abs(r["mean"] - r.rate) < 0.03 for r in seen)
     assert {r["mean"] for r in seen if r.rate in (0.0, 1.0)} == {0.0, 1.0}
@@ -59,11 +71,14 @@ def test_rounded_rates_keep_expected_totals(spark):
 def test_pipeline_mixture_meets_the_shares(spark, corpus, tmp_path):
     # Three quarters of the documents are poor, so most of them have to go and good ones repeat.
     docs = corpus.where("domain = 'poor' OR (domain = 'good' AND doc_id % 6 = 0 AND doc_id % 18 != 0)").checkpoint()
-    docs.selectExpr("doc_id", "int(domain = 'good') AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
-    mixed = corpus_pipeline.mix_domains(spark, docs.drop("domain"), str(tmp_path)).join(docs.select("doc_id", "domain"), "doc_id")
-    words = {r.domain: r.n for r in mixed.groupBy("domain").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    labels = docs.selectExpr("doc_id", "int(domain = 'good') AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mix_domains(spark, docs.drop("domain"), str(tmp_path))
+    n_words = F.sum(F.size(F.split("text", " "))).alias("n")
+    found = mixed.join(docs.select("doc_id", "domain"), "doc_id").groupBy("domain").agg(n_words).collect()
+    words = {r.domain: r.n for r in found}
     assert 0.03 < words["poor"] / sum(words.values()) < 0.14
-    assert abs(sum(words.values()) / docs.agg(F.sum(F.size(F.split("text", " ")))).first()[0] - 1) < 0.15
+    assert abs(sum(words.values()) / docs.agg(n_words).first().n - 1) < 0.15
 
 
 # Made-up messages: (id, mailbox, sent, text).
