@@ -114,19 +114,17 @@ def nearest_neighbours(
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the cosine in double precision;
     ties go to the smaller id, and a query with fewer than `k` candidates gets all of them. Rows
-    without an id, and vectors that are null, zero, not finite, or not as long as the longest,
-    take no part. Repeated rows are candidates each; a query never finds its own id. An empty
+    without an id, and vectors that are null, zero or not finite take no part. Only vectors with
+    equally many components are compared. Repeated rows are candidates each; a query never finds its own id. An empty
     table gives an empty result.
     """
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("id"),
         F.col(vector).cast("array<double>").alias("vector"),
+        F.size(vector).alias("size"),
         F.coalesce(queries, F.lit(False)).alias("asked"),
     ).where(F.col("id").isNotNull() & _usable(F.col("vector")))
-    facts = rows.agg(
-        F.count("*").alias("n"), F.count_if("asked").alias("asked"), F.max(F.size("vector")).alias("size")
-    ).first()
-    rows = rows.where(F.size("vector") == (facts["size"] or 0))
+    facts = rows.agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).first()
     # Every part of the queries meets every part of the vectors in a task of bounded size.
     parts, query_parts = 1 + facts["n"] // PART_VECTORS, 1 + facts["asked"] // PART_QUERIES
 
@@ -136,15 +134,15 @@ def nearest_neighbours(
     def some(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
-    searched = rows.select("id", "vector", some(parts).alias("part"), every(query_parts).alias("query_part"))
+    searched = rows.select("id", "vector", "size", some(parts).alias("part"), every(query_parts).alias("query_part"))
     asked = (
         rows.where("asked")
-        .dropDuplicates(["id"])
-        .select("id", "vector", every(parts).alias("part"), some(query_parts).alias("query_part"))
+        .dropDuplicates(["id", "size"])
+        .select("id", "vector", "size", every(parts).alias("part"), some(query_parts).alias("query_part"))
     )
     found = (
-        asked.groupBy("part", "query_part")
-        .cogroup(searched.groupBy("part", "query_part"))
+        asked.groupBy("size", "part", "query_part")
+        .cogroup(searched.groupBy("size", "part", "query_part"))
         .applyInArrow(lambda a, b: _search(a, b, k), "query_id long, vec_id long, score double")
     )
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

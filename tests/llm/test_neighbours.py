@@ -34,6 +34,13 @@ def test_few_or_no_candidates(spark):
     assert nearest_neighbours(two.limit(0), F.lit(True)).count() == 0
 
 
+def test_each_vector_length_is_searched_on_its_own(spark):
+    vectors = [[1.0, 0.0], [1.0, 1.0], [1.0, 0.0, 0.0], [0.0, 1.0], [1.0] * 4, [1.0, 2.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 2 == 0).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {(0, 1, 1), (0, 2, 3), (2, 1, 5)}
+
+
 def test_error_bound_holds():
     random = np.random.default_rng(2)
     unit = random.standard_normal((500, 64))
