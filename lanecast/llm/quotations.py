@@ -2,12 +2,13 @@
 
 A reply repeats what it answers in lines that start with `>`, one sign for each level. With one
 level taken off, the quotation of a whole message is that message again, so equal hashes find the
-original. Shorter quotations are found by the passage's own text or by single long lines.
+original. Shorter quotations are found by the passage with what it quotes directly, by the
+passage's own text or by single long lines. If a text was sent repeatedly, the latest message counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKS = r"^(?:[ \t]?>)+[ \t]?"
@@ -27,16 +28,24 @@ def _lines(text: Column) -> Column:
 
 
 def _keys(lines: str, level: int) -> Column:
-    """What identifies the passage at `level`: with all it quotes, on its own, and by its long lines; best first."""
+    """What identifies the passage at `level`, best first.
+
+    That is the passage with all it quotes, with the next level only, on its own, and its long lines.
+    """
     filled = F.filter(lines, lambda x: (x["level"] >= level) & (x["content"] != ""))
     own = F.transform(F.filter(filled, lambda x: x["level"] == level), lambda x: x["content"])
-    whole = F.transform(filled, lambda x: F.concat_ws(" ", x["level"] - level, x["content"]))
+
+    def with_levels(lines: Column) -> Column:
+        return F.transform(lines, lambda x: F.concat_ws(" ", x["level"] - level, x["content"]))
+
+    whole, nearest = with_levels(filled), with_levels(F.filter(filled, lambda x: x["level"] <= level + 1))
 
     def key(rank: int, value: Column) -> Column:
         return F.struct(F.lit(rank).alias("rank"), F.xxhash64(value).alias("hash"))
 
     long_lines = F.filter(own, lambda x: F.length(x) >= LINE_CHARACTERS)
-    found = F.concat(F.array(key(0, whole), key(1, own)), F.transform(F.array_distinct(long_lines), lambda x: key(2, x)))
+    passages = F.array(key(0, whole), key(1, nearest), key(2, own))
+    found = F.concat(passages, F.transform(F.array_distinct(long_lines), lambda x: key(3, x)))
     return F.when(F.size(own) > 0, found).otherwise(F.filter(found, lambda x: F.lit(False)))
 
 
@@ -47,7 +56,7 @@ def link_quotations(
 
     Returns the id column, `parent_id`, `conversation_id` (the id of the first message),
     `reply_depth`, and `text`. Sorted by conversation and depth the messages are in reply order.
-    A quotation links to the earliest message of the same `scope` that holds it and came before
+    A quotation links to the latest message of the same `scope` that holds it and came before
     the reply; the outermost quotation counts. Unknown quotations are removed without a link.
 
     Rows with the same id are one message (the earliest, then the least text). A null text is
@@ -65,17 +74,19 @@ def link_quotations(
         "lines", _lines(F.col("text"))
     )
     place = F.struct("sent", "id").alias("place")
-    originals = (
-        parsed.select("scope", place, F.explode(_keys("lines", 0)).alias("key"))
-        .groupBy(F.col("scope").alias("in_scope"), "key")
-        .agg(F.min("place").alias("original"))
-    )
-    quotes = parsed.select("id", "scope", place, F.explode(_keys("lines", 1)).alias("quoted"))
+
+    def passages(level: int) -> Column:
+        return F.transform(_keys("lines", level), lambda x: F.struct(x.alias("key"), F.lit(level == 0).alias("held")))
+
+    found = parsed.select("id", "scope", place, F.explode(F.concat(passages(0), passages(1))).alias("found"))
+    # A message's quotations stand before its own passages, so it never answers itself.
+    before = Window.partitionBy("scope", "key").orderBy("place", "held").rowsBetween(Window.unboundedPreceding, 0)
     parents = (
-        quotes.join(originals, (F.col("quoted") == F.col("key")) & F.col("scope").eqNullSafe(F.col("in_scope")))
-        .where(F.col("original") < F.col("place"))
+        found.select("id", "scope", "place", "found.*")
+        .withColumn("original", F.last(F.when(F.col("held"), F.col("place")), ignorenulls=True).over(before))
+        .where(~F.col("held") & F.col("original").isNotNull())
         .groupBy("id")
-        .agg(F.min_by("original.id", F.struct("quoted.rank", "original")).alias("parent_id"))
+        .agg(F.max_by("original.id", F.struct(-F.col("key.rank"), "original")).alias("parent_id"))
     )
     linked = parsed.select("id").join(parents, "id", "left").checkpoint()
     tree = _roots(linked)

@@ -114,6 +114,22 @@ def test_quotations_build_reply_trees(spark):
     assert link_quotations(table.limit(0)).count() == 0
 
 
+def test_repeated_messages_keep_conversations_apart(spark):
+    # Made-up threads: the same short answer, then a reply that quotes it with what it answered.
+    rows = []
+    for i, topic in enumerate(["the dock", "the truck", "the invoice"]):
+        first, answer = f"What about {topic}?", "ok, thanks"
+        rows += [(10 * i, "m", i, first), (10 * i + 1, "m", 10 + i, f"{answer}\n> {first}\n>> older {i}")]
+        rows += [(10 * i + 2, "m", 20 + i, f"Bye {i}\n> {answer}\n>> {first}")]
+    rows += [(90, "m", 30, "Same here"), (91, "m", 31, "Same here"), (92, "m", 32, "Me too\n> Same here")]
+    rows += [(93, "m", 33, "Same here")]
+    table = spark.createDataFrame(rows, "message_id long, mailbox string, sent long, text string")
+    found = {r.message_id: r.parent_id for r in link_quotations(table).collect()}
+    assert found == {0: None, 1: 0, 2: 1, 10: None, 11: 10, 12: 11, 20: None, 21: 20, 22: 21} | {
+        90: None, 91: None, 92: 91, 93: None
+    }
+
+
 def test_long_threads_keep_their_order(spark):
     texts = [f"message number {i} says something of its own" for i in range(70)]
     rows = [(i, "m", i, t + (f"\n> {texts[i - 1]}" if i else "")) for i, t in enumerate(texts)]
