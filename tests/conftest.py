@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,14 +5,6 @@ import pytest
 from lanecast.session import local_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="lanecast-tests")

@@ -10,6 +10,10 @@ import os
 import duckdb
 
 
+def sf_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):

@@ -4,9 +4,8 @@ import math
 
 import pytest
 
-from conftest import sf_dir
 from lanecast.plans import approximate
-from reference import duckdb_connection
+from reference import duckdb_connection, sf_dir
 
 NUMERIC = ["pickup_lat", "pickup_lon", "delivery_lat", "delivery_lon", "distance", "weight", "market_index",
            "quote_signal", "posted_rate"]

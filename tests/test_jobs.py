@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from reference import sf_dir
 from lanecast.__main__ import jobs, main
 from lanecast.operators.checks import RuleViolation
 from lanecast.operators.cleaning import GuardViolation

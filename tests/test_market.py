@@ -4,10 +4,9 @@ import datetime
 
 import pytest
 
-from conftest import sf_dir
 from lanecast.operators import market, postings
 from lanecast.plans import market as jobs, market_sql
-from reference import compare, duckdb_connection
+from reference import compare, duckdb_connection, sf_dir
 
 CASES = [
     ("latest_postings", jobs.latest_postings, market_sql.LATEST_POSTINGS_SQL),

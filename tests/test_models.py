@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from reference import sf_dir
 from lanecast.operators import checks, cleaning, evaluation, folds, models
 from lanecast.plans import audit, evaluation as evaluation_jobs, exploration, modelling, preparation, submission
 from lanecast.plans.common import coerced

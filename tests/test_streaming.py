@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_dir
+from reference import sf_dir
 from lanecast.operators import cleaning
 from lanecast.operators.cleaning import GuardViolation
 from lanecast.operators.models import fit_price_model
