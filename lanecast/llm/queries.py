@@ -17,6 +17,7 @@ from lanecast.llm.repeats import repeated_spans
 from lanecast.llm.sharding import assign_shards
 from lanecast.llm.simhash import near_duplicates
 from lanecast.llm.tokens import token_counts, token_pieces
+from lanecast.llm.toxicity import toxicity
 
 SEQUENCE_TOKENS = 4096
 LONG_TEXT_TOKENS = 2048
@@ -115,3 +116,16 @@ def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(read_corpus(spark, folder), labelled, DOMAIN_SHARES, word_tokenizer())
     posteriors = [F.get("mix.posterior", F.lit(i)).alias(f"p_{name}") for i, name in enumerate(DOMAIN_SHARES)]
     return mixed.select("doc_id", "mix.n_words", *posteriors, "mix.rate")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic. One in five, chosen by a checksum of its id, is never learned from."""
+
+    def held_out() -> Column:
+        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+    labelled = read_corpus(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    scored = toxicity(read_corpus(spark, folder), labelled)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic"
+    )
