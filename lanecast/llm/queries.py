@@ -13,6 +13,7 @@ from lanecast.llm.neighbours import nearest_neighbours
 from lanecast.llm.packing import pack
 from lanecast.llm.personal import personal_data
 from lanecast.llm.quality import quality_rules
+from lanecast.llm.ranking import rank_documents
 from lanecast.llm.repeats import repeated_spans
 from lanecast.llm.sharding import assign_shards
 from lanecast.llm.simhash import near_duplicates
@@ -129,3 +130,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic"
     )
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"), 10)
