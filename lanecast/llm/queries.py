@@ -17,6 +17,7 @@ from lanecast.llm.ranking import rank_documents
 from lanecast.llm.repeats import repeated_spans
 from lanecast.llm.sharding import assign_shards
 from lanecast.llm.simhash import near_duplicates
+from lanecast.llm.spelling import corpus_words, spelling_variants
 from lanecast.llm.tokens import token_counts, token_pieces
 from lanecast.llm.toxicity import toxicity
 
@@ -30,6 +31,8 @@ SHARD_BYTES = 64 << 20
 DOMAIN_SHARES = {"good": 0.92, "poor": 0.08, "toxic": 0.0}
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 FINGERPRINT_BITS = 4
+#: Every so-manieth word of a document is misspelt, so that the corpus has variants to find.
+MISSPELT = 97
 
 
 def word_tokenizer() -> str:
@@ -135,3 +138,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"), 10)
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of at least five letters that occur three times or more, each with the spelling it is a variant of."""
+    return spelling_variants(corpus_words(read_corpus(spark, folder), MISSPELT))
