@@ -4,7 +4,7 @@ A word is a point that counts its letters. One edit moves a point little: an ins
 one count, a replaced one raises one and lowers another. For every word length a k-d tree over the
 points therefore finds all neighbours by looking only into boxes that such a move can reach; letter
 order is compared for those few. The upper levels of the trees deal the words out to tasks, the
-lower ones are built inside a task.
+lower ones are built inside a task. Neighbours of different length are found from the longer one.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ SAMPLED = 64
 BOX_SAMPLE = 128
 #: If the vocabulary is so large that more words than this would be sampled, fewer are, and boxes hold more.
 MOST_SAMPLED = 1_000_000
-LEAF = 24
-PAIRS = 1 << 17
-#: How a longer, equally long or shorter neighbour's letter counts may differ: raised by, lowered by.
-MOVES = {1: (1, 0), 0: (1, 1), -1: (0, 1)}
+LEAF = 48
+#: Letters of word pairs that are compared at once.
+COMPARED = 1 << 20
+#: How far the letter counts of a neighbour as long, or one letter shorter, may be raised and lowered.
+MOVES = {0: (1, 1), -1: (0, 1)}
 
 
 def _slices(text: str) -> Iterator[str]:
@@ -150,38 +151,34 @@ def reach(node: Node, points: np.ndarray, up: int, down: int) -> Iterator[tuple[
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether rows of letters differ by one edit; rows of `b` have as many letters as those of `a` or one more."""
-    n = a.shape[1]
-    if b.shape[1] == n:
-        return (a != b).sum(axis=1) == 1
-    same_start = np.logical_and.accumulate(a == b[:, :n], axis=1).sum(axis=1)
-    same_end = np.logical_and.accumulate((a == b[:, 1:])[:, ::-1], axis=1).sum(axis=1)
+    """Whether words differ by one edit. Letters are along the first axis; `a` has as many as `b` or one more."""
+    n = len(b)
+    count = np.uint8 if n < 256 else np.int64
+    if len(a) == n:
+        return (a != b).sum(axis=0, dtype=count) == 1
+    same_start = np.logical_and.accumulate(a[:n] == b, axis=0).sum(axis=0, dtype=np.int64)
+    same_end = np.logical_and.accumulate((a[1:] == b)[::-1], axis=0).sum(axis=0, dtype=np.int64)
     return same_start + same_end >= n
 
 
-def _letters(words: list[str], length: int) -> np.ndarray:
-    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), length)
+def _letters(words: list[str]) -> np.ndarray:
+    """Words of one length as columns of letters."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).T
+    return np.ascontiguousarray(codes.astype(np.uint8) if codes.size and codes.max() < 256 else codes)
 
 
-def near_words(asked: list[str], move: int, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of `asked` and of `words`, which are `move` letters longer, that are one edit apart."""
-    length = len(words[0])
-    points, a, b = letter_counts(words), _letters(asked, length - move), _letters(words, length)
+def near_words(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of `asked` and of `words` that are one edit apart. The former are all as long as the latter, or one longer."""
+    points, a, b = letter_counts(words), _letters(asked), _letters(words)
     leaves: list[np.ndarray] = []
     tree = build(points, np.arange(len(words)), LEAF, leaves)
-    asked_points = letter_counts(asked)
-    up, down = MOVES[move]
-    for node, rows in reach(tree, asked_points, up, down):
+    for node, rows in reach(tree, letter_counts(asked), *MOVES[len(b) - len(a)]):
         inside = leaves[node.leaf]
-        step = max(1, PAIRS // (len(inside) * max(length, LETTERS)))
+        step = max(1, COMPARED // (len(inside) * len(b)))
         for low in range(0, len(rows), step):
             part = rows[low : low + step]
-            change = points[inside].astype(np.int16) - asked_points[part, None].astype(np.int16)
-            fits = (np.maximum(change, 0).sum(axis=2) <= up) & (np.maximum(-change, 0).sum(axis=2) <= down)
-            i, j = np.nonzero(fits)
-            i, j = part[i], inside[j]
-            true = one_edit_apart(a[i], b[j]) if move >= 0 else one_edit_apart(b[j], a[i])
-            yield i[true], j[true]
+            i, j = np.nonzero(one_edit_apart(a[:, part, None], b[:, None, inside]))
+            yield part[i], inside[j]
 
 
 def _trees(words: DataFrame) -> dict[int, Node]:
@@ -199,7 +196,10 @@ DEALT = ["length", "box", "part", "word", "n", "move"]
 
 
 def _dealt(words: DataFrame) -> DataFrame:
-    """Every word once for its own box (`move` is null) and once for each box that one edit can reach."""
+    """Every word once for its own box (`move` is null) and once for each other box where neighbours may be.
+
+    Neighbours of one length would find each other twice, so a word asks only in boxes after its own.
+    """
     shared = words.sparkSession.sparkContext.broadcast(_trees(words))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,50 +207,54 @@ def _dealt(words: DataFrame) -> DataFrame:
         for batch in batches:
             texts = np.array(batch.column(0).to_pylist(), object)
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            parts = np.fromiter((zlib.crc32(x.encode()) for x in texts), np.int64, len(texts))
-            for length in np.unique(lengths):
+            hashes = np.fromiter((zlib.crc32(x.encode()) for x in texts), np.int64, len(texts))
+            box, own_part = np.zeros((2, len(texts)), np.int64)
+            for length in np.unique(lengths).tolist():
                 rows = np.flatnonzero(lengths == length)
                 points = letter_counts(list(texts[rows]))
                 for move, (up, down) in [(None, (0, 0)), *MOVES.items()]:
-                    to = int(length) + (move or 0)
+                    to = length + (move or 0)
                     for node, found in reach(trees.get(to, ALONE), points, up, down):
-                        # Points that a box can't part are dealt to several tasks; who asks goes to each.
-                        for part in range(node.parts):
-                            sent = rows[found]
+                        found = rows[found]
+                        if move is None:
+                            box[found], own_part[found] = node.leaf, hashes[found] % node.parts
+                        for part in range(node.parts):  # words that no box parts are dealt to several tasks
                             if move is None:
-                                sent = sent[parts[sent] % node.parts == part]
-                            place = [np.full(len(sent), x, np.int32) for x in (to, node.leaf, part)]
-                            at = pa.array(sent)
+                                sent = found[own_part[found] == part]
+                            elif move == 0:
+                                before = (box[found] == node.leaf) & (own_part[found] < part)
+                                sent = found[(box[found] < node.leaf) | before]
+                            else:
+                                sent = found
+                            place = [pa.array(np.full(len(sent), x, np.int32)) for x in (to, node.leaf, part)]
+                            dealt = [batch.column(i).take(pa.array(sent)) for i in (0, 1)]
                             moves = pa.array([move] * len(sent), pa.int32())
-                            columns = [*map(pa.array, place), batch.column(0).take(at), batch.column(1).take(at), moves]
-                            yield pa.RecordBatch.from_arrays(columns, names=DEALT)
+                            yield pa.RecordBatch.from_arrays([*place, *dealt, moves], names=DEALT)
 
     return words.mapInArrow(deal, "length int, box int, part int, word string, n long, move int")
 
 
 def _meet(group: pa.Table) -> pa.Table:
-    """For each word that asks: how many neighbours it has here, and the most frequent of them."""
-    move = group.column("move").to_numpy(zero_copy_only=False)
+    """For each word here: how many neighbours it meets, and the most frequent of them."""
+    move = group.column("move").to_numpy(zero_copy_only=False).astype(float)
     words, n = group.column("word").to_pylist(), group.column("n").to_numpy()
-    inside = np.flatnonzero(np.isnan(move.astype(float)))
-    out: dict[str, list] = {"word": [], "n_near": [], "form_n": [], "form": []}
-    for step in MOVES:
-        asking = np.flatnonzero(move == step)
-        if not len(asking) or not len(inside):
-            continue
-        near = np.zeros(len(asking), np.int64)
-        best: dict[int, tuple[int, str]] = {}
-        for i, j in near_words([words[x] for x in asking], step, [words[x] for x in inside]):
-            near += np.bincount(i, minlength=len(asking))
-            for asked, other in zip(i.tolist(), inside[j].tolist()):
-                found = (-int(n[other]), words[other])
-                if asked not in best or found < best[asked]:
-                    best[asked] = found
-        for asked, (less, form) in best.items():
-            for name, value in zip(out, (words[asking[asked]], int(near[asked]), -less, form)):
-                out[name].append(value)
-    kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
-    return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
+    own = np.flatnonzero(np.isnan(move))
+    inside = [words[i] for i in own]
+    pairs = [np.empty((2, 0), np.int64)]
+    for asking in (own, *(np.flatnonzero(move == x) for x in MOVES)):
+        if len(asking) and len(own):
+            for i, j in near_words([words[x] for x in asking], inside):
+                pairs.append(np.stack([asking[i], own[j]])[:, (asking[i] < own[j]) | (asking is not own)])
+    found = np.concatenate(pairs, axis=1)
+    word, other = np.concatenate([found, found[::-1]], axis=1)
+    alphabetic = np.empty(len(words), np.int64)
+    alphabetic[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
+    order = np.lexsort((alphabetic[other], -n[other], word))
+    met, first, n_near = np.unique(word[order], return_index=True, return_counts=True)
+    best = other[order][first]
+    columns = [pa.array([words[i] for i in met], pa.string()), pa.array(n_near, pa.int64())]
+    columns += [pa.array(n[best], pa.int64()), pa.array([words[i] for i in best], pa.string())]
+    return pa.table(columns, names=["word", "n_near", "form_n", "form"])
 
 
 def _roots(forms: DataFrame) -> DataFrame:
