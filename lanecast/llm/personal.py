@@ -53,7 +53,8 @@ def _email(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
 
 def _ip(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     found = IP.match(text, at)
-    return found and (at, found.end(), all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found[0].split(".")))
+    parts = found[0].split(".") if found else []
+    return found and (at, found.end(), all(len(x) <= 3 and int(x or 0) <= 255 for x in (p.lstrip("0") for p in parts)))
 
 
 def _card(text: str, at: int, free: int) -> tuple[int, int, bool] | None:

@@ -63,3 +63,9 @@ def test_tables_keep_rows_and_columns(documents):
     assert {r.doc_id: r.text for r in masked.collect()}[7] is None
     assert mask("mail a@b.cd now") == "mail <email> now"
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_very_long_numbers():
+    zeros = "0" * 5000
+    assert find_spans(f"1.{zeros}.1.1") == [(0, 5006, "ip")]
+    assert find_spans(f"1.{zeros}256.1.1") == find_spans("9" * 6000) == []
