@@ -14,42 +14,58 @@ from pyspark.sql import functions as F
 from lanecast.llm.common import shared_copy, whole_text
 
 STEP = 16
-HASH_BITS = 64
+WORD_BITS = 64
 
 
-def _leaves(rows: DataFrame, bits: int, max_bytes: int) -> DataFrame:
+def _leaves(rows: DataFrame, least_bits: int, bits: int, max_bytes: int) -> DataFrame:
     """For each prefix of `bits` bits, the shortest prefix of it whose rows fit; prefixes that don't fit are left out."""
-    cells = rows.groupBy("cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n"))
-    levels = cells.select(
-        "*", F.explode(F.sequence(F.lit(bits - STEP + (bits > STEP)), F.lit(bits))).alias("shard_bits")
-    ).withColumn("prefix", F.expr(f"shiftrightunsigned(cell, {bits} - shard_bits)"))
+    cells = rows.groupBy("before", "cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n"))
+    levels = cells.select("*", F.explode(F.sequence(F.lit(least_bits), F.lit(bits))).alias("shard_bits")).withColumn(
+        "prefix", F.expr(f"shiftrightunsigned(cell, {bits} - shard_bits)")
+    )
     fitting = (
-        levels.groupBy("shard_bits", "prefix")
+        levels.groupBy("before", "shard_bits", "prefix")
         .agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n"))
         .where((F.col("bytes") <= max_bytes) | (F.col("n") == 1))
-        .select("shard_bits", "prefix")
+        .select("before", "shard_bits", "prefix")
     )
     return (
-        levels.join(fitting, ["shard_bits", "prefix"])
-        .groupBy("cell")
+        levels.join(fitting, ["before", "shard_bits", "prefix"])
+        .groupBy("before", "cell")
         .agg(F.min(F.struct("shard_bits", "prefix")).alias("leaf"))
-        .select("cell", "leaf.shard_bits", "leaf.prefix")
+        .select("before", "cell", "leaf.shard_bits", "leaf.prefix")
     )
 
 
 def _place(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Add `shard` and `shard_bits` to stored rows that have `hash` and `n_bytes`."""
-    placed, rest = None, rows
-    for bits in range(STEP, HASH_BITS + 1, STEP):
-        rest = rest.withColumn("cell", F.shiftrightunsigned("hash", HASH_BITS - bits))
-        leaves = _leaves(rest, bits, max_bytes).checkpoint()
-        found = rest.join(leaves, "cell").drop("cell")
-        placed = found if placed is None else placed.union(found)
-        rest = rest.join(leaves, "cell", "left_anti").drop("cell")
-        if rest.isEmpty():
-            break
-    name = F.when(F.col("shard_bits") == 0, "all").otherwise(F.expr("lpad(bin(prefix), shard_bits, '0')"))
-    return placed.withColumn("shard", name).drop("prefix", "hash")
+    """Add `shard` and `shard_bits` to stored rows that have `hash`, `row` and `n_bytes`.
+
+    Where even the whole hash leaves a bucket too large, its rows are told apart by the bits of
+    `row`. No two rows share those, so every row finds its place.
+    """
+    placed, rest = None, rows.withColumn("before", F.lit(""))
+    for word in ("hash", "row"):
+        for bits in range(STEP, WORD_BITS + 1, STEP):
+            rest = rest.withColumn("cell", F.shiftrightunsigned(word, WORD_BITS - bits))
+            least_bits = 0 if word == "hash" and bits == STEP else bits - STEP + 1
+            leaves = _leaves(rest, least_bits, bits, max_bytes).checkpoint()
+            found = rest.join(leaves, ["before", "cell"]).drop("cell")
+            placed = found if placed is None else placed.union(found)
+            rest = rest.join(leaves, ["before", "cell"], "left_anti").drop("cell")
+            if rest.isEmpty():
+                return _named(placed)
+        rest = rest.withColumn("before", F.lpad(F.bin(word), WORD_BITS, "0"))
+    return _named(placed)
+
+
+def _named(placed: DataFrame) -> DataFrame:
+    bits = F.when(F.col("shard_bits") == 0, "").otherwise(F.expr("lpad(bin(prefix), shard_bits, '0')"))
+    name = F.concat("before", bits)
+    return placed.select(
+        *(c for c in placed.columns if c not in ("hash", "row", "before", "prefix", "shard_bits")),
+        F.char_length(name).alias("shard_bits"),
+        F.when(name == "", "all").otherwise(name).alias("shard"),
+    )
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,7 +88,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, doc_id: str = "doc_id", text:
 
 def _hashed(stored: DataFrame) -> DataFrame:
     upper = F.shiftleft(F.shiftright(F.xxhash64("id"), 32), 32)
-    return stored.withColumn("hash", upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64("row"), 32))).drop("row")
+    return stored.withColumn("hash", upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64("row"), 32)))
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int, doc_id: str = "doc_id", text: str = "text") -> None:

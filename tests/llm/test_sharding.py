@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from lanecast.llm.sharding import assign_shards, write_shards
 
 
@@ -30,6 +32,12 @@ def test_repeated_ids_and_large_texts(documents):
     assert assign_shards(documents(["a"]).limit(0), 10).count() == 0
 
 
+def test_rows_with_equal_hashes_are_kept(spark):
+    docs = spark.range(300_000).selectExpr("CAST(NULL AS long) AS doc_id", "'x' AS text")
+    found = assign_shards(docs, 1).groupBy("shard").count().agg(F.count("*"), F.max("count")).first()
+    assert tuple(found) == (300_000, 1)
+
+
 def test_written_shards_hold_every_row(spark, documents, tmp_path):
     docs = documents([f"text {i}" for i in range(300)])
     write_shards(docs, str(tmp_path / "shards"), 500)
