@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm.common import shared_copy, whole_text
-from lanecast.llm.tokens import token_counts
+from lanecast.llm.tokens import n_tokens
 
 FEATURES = 1 << 16
 #: The classifier learns from at most so many labelled documents, taken in the order of a hash of their ids.
@@ -128,9 +128,10 @@ def mix(
         sample.coalesce(TRAINING_TASKS)
     )
     scored = model.transform(_with_features(rows))
-    scored = scored.select("__row", "n_words", vector_to_array("probability").alias("posterior"), "__text")
-    scored = token_counts(scored, tokenizer, ("__row", "n_words", "posterior"), "__text").drop("n_bytes")
-    scored = shared_copy(scored, "scored")
+    counted = n_tokens(F.col("__text"), tokenizer).alias("n_tokens")
+    scored = shared_copy(
+        scored.select("__row", "n_words", vector_to_array("probability").alias("posterior"), counted), "scored"
+    )
     coefficients = fit_rates(scored.select("n_tokens", "posterior"), list(targets.values()))
     verdict = F.struct("n_words", "posterior", rate_of(coefficients).alias("rate"))
     return scored.select(*kept, verdict.alias(result))

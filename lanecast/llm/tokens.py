@@ -9,12 +9,13 @@ tokens fails the probe in `_cuts_at_space` and gets whole texts instead.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +23,10 @@ from lanecast.llm.common import whole_text
 
 SLICE_CHARS = 1 << 20
 BATCH_CHARS = 1 << 20
-KNOWN_PIECES = 1_000_000
+#: A worker forgets the pieces it knows once they have more characters than this.
+KNOWN_CHARS = 16_000_000
+
+Value = TypeVar("Value")
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -30,7 +34,7 @@ _encoders: dict[str, TextEncoder] = {}
 class TextEncoder:
     """Encodes texts with one tokenizer file; `.json` and `.model` files are understood."""
 
-    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
+    def __init__(self, path: str, known_chars: int = KNOWN_CHARS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
@@ -44,25 +48,16 @@ class TextEncoder:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
-        self._limit = known_pieces
-        self._known: dict[str, bytes] = {"": b""}
+        self._limit = known_chars
+        self._ids: dict[str, bytes] = {}
+        self._lengths: dict[str, int] = {}
+        self._chars = 0
         self.by_piece = self._cuts_at_space()
 
     def _cuts_at_space(self) -> bool:
         whole, *parts = self._encode(["Ab, c\n  de 1", "Ab,", "c", "de", "1"])
         return whole == [x for part in parts for x in part]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode unseen pieces in batches of about equal size."""
-        start = size = 0
-        for end, piece in enumerate(pieces, 1):
-            size += len(piece)
-            if size >= BATCH_CHARS or end == len(pieces):
-                batch = pieces[start:end]
-                for key, ids in zip(batch, self._encode(batch)):
-                    self._known[key] = np.array(ids, "<u4").tobytes()
-                start, size = end, 0
-
     def _slices(self, text: str) -> Iterator[str]:
         """The text in parts of bounded size, each ending before a space."""
         start = 0
@@ -74,21 +69,57 @@ class TextEncoder:
             start = end
         yield text[start:]
 
-    def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit numbers."""
+    def _learn(self, known: dict[str, Value], pieces: set[str], value: Callable[[list[int]], Value]) -> None:
+        """Encode unseen pieces, many at a time."""
+        unseen = list(pieces - known.keys())
+        self._chars += sum(map(len, unseen))
+        if self._chars > self._limit:
+            self._ids.clear()
+            self._lengths.clear()
+            unseen = list(pieces)
+            self._chars = sum(map(len, unseen))
+        start = size = 0
+        for end, piece in enumerate(unseen, 1):
+            size += len(piece)
+            if size >= BATCH_CHARS or end == len(unseen):
+                batch = unseen[start:end]
+                known.update(zip(batch, map(value, self._encode(batch))))
+                start, size = end, 0
+
+    def _in_pieces(
+        self, texts: list[str], known: dict[str, Value], value: Callable[[list[int]], Value]
+    ) -> Iterator[tuple[int, list[Value]]]:
+        """Each text's number with the values of its pieces, in order; long texts come in parts."""
         if not self.by_piece:
-            return np.array(self._encode([text])[0], "<u4").tobytes()
-        out = []
-        for part in self._slices(text):
-            pieces = part.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            try:
-                out.append(b"".join(map(self._known.__getitem__, pieces)))
-            except KeyError:
-                if len(self._known) > self._limit:
-                    self._known = {"": b""}
-                self._learn([x for x in dict.fromkeys(pieces) if x not in self._known])
-                out.append(b"".join(map(self._known.__getitem__, pieces)))
-        return b"".join(out)
+            for number, text in enumerate(texts):
+                yield number, [value(self._encode([text])[0])]
+            return
+        parts = [(number, part) for number, text in enumerate(texts) for part in self._slices(text)]
+        start = size = 0
+        for end, (_, part) in enumerate(parts, 1):
+            size += len(part)
+            if size >= SLICE_CHARS or end == len(parts):
+                split = [
+                    part.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for _, part in parts[start:end]
+                ]
+                self._learn(known, set().union(*split), value)
+                for (number, _), pieces in zip(parts[start:end], split):
+                    yield number, list(map(known.__getitem__, pieces))
+                start, size = end, 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit numbers."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        for number, ids in self._in_pieces(texts, self._ids, lambda x: np.array(x, "<u4").tobytes()):
+            found[number].append(b"".join(ids))
+        return list(map(b"".join, found))
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Each text's number of tokens."""
+        found = [0] * len(texts)
+        for number, lengths in self._in_pieces(texts, self._lengths, len):
+            found[number] += sum(lengths)
+        return found
 
 
 def text_encoder(path: str) -> TextEncoder:
@@ -113,13 +144,23 @@ def token_counts(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_
         encoder = text_encoder(tokenizer)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            n_tokens = [len(encoder.ids(x.as_py())) // 4 for x in texts]
+            n_tokens = encoder.count(texts.to_pylist())
             columns = batch.columns[:-1] + [pc.binary_length(texts).cast(pa.int64()), pa.array(n_tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return rows.mapInArrow(count, schema)
 
 
+def n_tokens(text: Column, tokenizer: str) -> Column:
+    """The number of tokens of a text column without nulls. Only the text goes to Python, and only the number back."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(text_encoder(tokenizer).count(texts.to_pylist()), pa.int64())
+
+    return count(text)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -148,8 +189,8 @@ def token_pieces(
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 rows, pieces, ids = [], [], []
-                for row, value in enumerate(part.column(1)):
-                    encoded = encoder.ids(value.as_py()) + closing
+                for row, encoded in enumerate(encoder.encode(part.column(1).to_pylist())):
+                    encoded += closing
                     for piece, at in enumerate(range(0, len(encoded), step)):
                         rows.append(row)
                         pieces.append(piece)

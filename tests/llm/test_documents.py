@@ -58,10 +58,11 @@ def test_token_counts_equal_the_library(documents, texts, name):
 def test_long_texts_and_a_full_cache_change_nothing(texts, monkeypatch):
     monkeypatch.setattr("lanecast.llm.tokens.SLICE_CHARS", 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    small, usual = TextEncoder(path, known_pieces=5), TextEncoder(path)
+    small, usual = TextEncoder(path, known_chars=30), TextEncoder(path)
     monkeypatch.undo()
     for text in filter(None, texts):
-        assert small.ids(text) == usual.ids(text)
+        assert small.encode([text, "", text]) == usual.encode([text]) + [b""] + usual.encode([text])
+        assert small.count([text]) == usual.count([text]) == [len(usual.encode([text])[0]) // 4]
 
 
 def test_packing_fills_sequences_without_gaps(documents, texts):
@@ -82,7 +83,7 @@ def test_packing_fills_sequences_without_gaps(documents, texts):
         assert end <= 64
     least = -(-sum(r.length for r in rows) // 64)
     assert len(sequences) <= 11 * least / 9 + 1  # what best-fit decreasing guarantees
-    ids = TextEncoder(path).ids(texts[6]) + b"\1\0\0\0"
+    ids = TextEncoder(path).encode([texts[6]])[0] + b"\1\0\0\0"
     whole = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == 6)
     assert zlib.crc32(ids) == zlib.crc32(whole)
     assert pack(pieces.limit(0), 64).count() == 0
