@@ -22,7 +22,9 @@ from lanecast.llm.common import whole_text
 
 SLICE_CHARS = 1 << 20
 BATCH_CHARS = 1 << 20
+#: A worker forgets the pieces it knows once there are more than this, or once they have more characters.
 KNOWN_PIECES = 1_000_000
+KNOWN_CHARS = 32_000_000
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -46,6 +48,7 @@ class TextEncoder:
             self._encode = lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
         self._limit = known_pieces
         self._known: dict[str, bytes] = {"": b""}
+        self._known_chars = 0
         self.by_piece = self._cuts_at_space()
 
     def _cuts_at_space(self) -> bool:
@@ -57,6 +60,7 @@ class TextEncoder:
         start = size = 0
         for end, piece in enumerate(pieces, 1):
             size += len(piece)
+            self._known_chars += len(piece)
             if size >= BATCH_CHARS or end == len(pieces):
                 batch = pieces[start:end]
                 for key, ids in zip(batch, self._encode(batch)):
@@ -84,8 +88,8 @@ class TextEncoder:
             try:
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
             except KeyError:
-                if len(self._known) > self._limit:
-                    self._known = {"": b""}
+                if len(self._known) > self._limit or self._known_chars > KNOWN_CHARS:
+                    self._known, self._known_chars = {"": b""}, 0
                 self._learn([x for x in dict.fromkeys(pieces) if x not in self._known])
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
         return b"".join(out)

@@ -56,6 +56,7 @@ def test_token_counts_equal_the_library(documents, texts, name):
 
 
 def test_long_texts_and_a_full_cache_change_nothing(texts, monkeypatch):
+    monkeypatch.setattr("lanecast.llm.tokens.KNOWN_CHARS", 900)
     monkeypatch.setattr("lanecast.llm.tokens.SLICE_CHARS", 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     small, usual = TextEncoder(path, known_pieces=5), TextEncoder(path)
