@@ -2,10 +2,10 @@
 
 Preparation fits cleaning, feature medians and feature scaling on the training
 fold only; each of these is one aggregate with a bounded result (two scalars,
-one value per calendar day, one or two values per feature). The learners are
-MLlib: the ridge is the normal-equation solver, whose work is one distributed
-Gram-matrix aggregate of size features x features; the ensembles are MLlib
-forests and boosted trees over the cached, assembled training fold.
+one value per calendar day, one or two values per feature). Ridges are solved
+from one distributed matrix of products of size features x features; the
+ensembles are MLlib forests and boosted trees over the cached, assembled
+training fold.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.columns import floor_prediction
 from lanecast.functions.stats import count_if
 from lanecast.operators.cleaning import CleaningStatistics, apply_cleaning, fit_cleaning
+from lanecast.operators.ensemble_store import EnsembleStore, checksum
 from lanecast.operators.features import build_features, model_feature_columns
+from lanecast.operators.gram import LinearFit, Products
 
 FEATURES_COL = "features_vector"
 
@@ -104,7 +107,7 @@ def fill_features(df: DataFrame, names: list[str], medians: dict[str, float]) ->
     return df.withColumns({n: F.coalesce(F.col(n).cast("double"), F.lit(medians[n])) for n in names})
 
 
-def _moments(train: DataFrame, names: list[str], *extra) -> dict:
+def _moments(train: DataFrame, names: list[str]) -> dict:
     """Per-feature count, nulls, mean and population variance in one pass, plus exact medians.
 
     The medians come from the bounded-memory exact quantile operator, so no
@@ -112,7 +115,7 @@ def _moments(train: DataFrame, names: list[str], *extra) -> dict:
     """
     from lanecast.operators.quantiles import exact_medians
 
-    row = train.agg(*_moment_columns(names), *extra).first().asDict()
+    row = train.agg(*_moment_columns(names)).first().asDict()
     medians = exact_medians(train, {f"_m{i}": F.col(n).cast("double") for i, n in enumerate(names)}).first()
     for i in range(len(names)):
         row[f"_m{i}"] = None if medians is None else medians[f"_m{i}"]
@@ -190,12 +193,14 @@ class FeaturePreprocessor:
             names, {n: self.medians[n] for n in names}, {n: self.scaling[n] for n in names if n in self.scaling}
         )
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def prepared(self, df: DataFrame) -> DataFrame:
+        """The features filled, and scaled if there is scaling, as columns."""
         require_features(df, self.features)
         out = fill_features(df, self.features, self.medians)
-        if self.scaling:
-            out = standardize(out, self.features, self.scaling)
-        return assemble(out, self.features)
+        return standardize(out, self.features, self.scaling) if self.scaling else out
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return assemble(self.prepared(df), self.features)
 
     def to_json(self) -> str:
         return json.dumps({"features": self.features, "medians": self.medians, "scaling": self.scaling})
@@ -206,68 +211,44 @@ class FeaturePreprocessor:
         return cls(d["features"], d["medians"], {k: tuple(v) for k, v in d["scaling"].items()})
 
 
-def ridge_reg_param(alpha: float, n: int, label_std_pop: float) -> float:
-    """MLlib's regParam for the penalty `alpha * ||w||^2` added to the plain sum of squared errors.
-
-    MLlib minimises SSE / (2n) plus a penalty it rescales by the label's standard
-    deviation, so the sum-of-squares penalty alpha corresponds to
-    alpha * std_pop(label) / n.
-    """
-    return alpha * label_std_pop / n
-
-
 @dataclass
 class RidgeLogModel:
     """Ridge on ln(1 + rate) over median-filled, standardised features; predicts max(exp(p) - 1, 1)."""
 
     preprocessor: FeaturePreprocessor
-    linear: LinearRegressionModel
+    linear: LinearFit
     alpha: float
 
     def predict(self, df: DataFrame, out: str = "predicted_rate") -> DataFrame:
-        scored = self.linear.transform(self.preprocessor.transform(df))
-        return scored.withColumn(out, floor_prediction(F.expm1(F.col("_log_prediction")))).drop(
-            FEATURES_COL, "_log_prediction"
-        )
+        return with_linear_rates(self.preprocessor.transform(df), {out: self.linear}).drop(FEATURES_COL)
 
 
-def _label_stats(train: DataFrame) -> tuple[int, float]:
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.log1p("posted_rate")).alias("s")).first()
-    return int(row["n"]), float(row["s"] or 0.0)
+def with_linear_rates(design: DataFrame, fits: dict[str, LinearFit]) -> DataFrame:
+    """Adds the rate of every linear fit under its name. All fits are to the features in the assembled vector."""
+    values = vector_to_array(FEATURES_COL)
+    logs = F.transform(
+        F.lit([[fit.intercept, *fit.coefficients] for fit in fits.values()]),
+        lambda weights: F.aggregate(
+            F.zip_with(F.concat(F.array(F.lit(1.0)), values), weights, lambda x, w: x * w), F.lit(0.0), lambda t, x: t + x
+        ),
+    )
+    rates = {name: floor_prediction(F.expm1(F.get("_logs", F.lit(i)))) for i, name in enumerate(fits)}
+    return design.withColumn("_logs", logs).withColumns(rates).drop("_logs")
+
+
+def log_rate_products(train: DataFrame, preprocessor: FeaturePreprocessor) -> Products:
+    """One pass over the training rows, from which ridges with any penalty and inputs are solved."""
+    rows = preprocessor.prepared(train.withColumn("_label", F.log1p("posted_rate")))
+    return Products.of(rows, preprocessor.features, "_label")
 
 
 def fit_ridge_path(
     train: DataFrame, names: list[str], alphas: list[float], preprocessor: FeaturePreprocessor | None = None
 ) -> list[RidgeLogModel]:
-    """Fits one ridge per alpha on one cached, assembled fold; the preparation is shared."""
-    if preprocessor is None:
-        label = F.log1p("posted_rate")
-        row = _moments(train, names, F.count(F.lit(1)).alias("_n"), F.stddev_pop(label).alias("_label_sd"))
-        pre = FeaturePreprocessor.from_moments(row, names)
-        n, sd = int(row["_n"]), float(row["_label_sd"] or 0.0)
-    else:
-        pre = preprocessor
-        n, sd = _label_stats(train)
-    design = pre.transform(train).select(FEATURES_COL, F.log1p("posted_rate").alias("_label")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    models = []
-    try:
-        for alpha in alphas:
-            lr = LinearRegression(
-                featuresCol=FEATURES_COL,
-                labelCol="_label",
-                predictionCol="_log_prediction",
-                regParam=ridge_reg_param(alpha, n, sd),
-                elasticNetParam=0.0,
-                standardization=True,
-                fitIntercept=True,
-                solver="normal",
-            )
-            models.append(RidgeLogModel(pre, lr.fit(design), alpha))
-    finally:
-        design.unpersist()
-    return models
+    """One ridge per alpha, all from one pass over the prepared rows."""
+    pre = preprocessor or FeaturePreprocessor.fit(train, names)
+    products = log_rate_products(train, pre)
+    return [RidgeLogModel(pre, products.ridge(names, alpha), alpha) for alpha in alphas]
 
 
 def fit_ridge(train: DataFrame, names: list[str], alpha: float) -> RidgeLogModel:
@@ -289,7 +270,8 @@ def fit_robust(train: DataFrame, names: list[str], alpha: float) -> RidgeLogMode
             featuresCol=FEATURES_COL, labelCol="_label", predictionCol="_log_prediction", loss="huber",
             epsilon=ROBUST_BEND, regParam=alpha / design.count(), standardization=True,
         )
-        return RidgeLogModel(pre, learner.fit(design), alpha)
+        model = learner.fit(design)
+        return RidgeLogModel(pre, LinearFit(model.coefficients.tolist(), model.intercept, model.scale), alpha)
     finally:
         design.unpersist()
 
@@ -344,11 +326,12 @@ def fit_ensembles(
     """Fit every ensemble, given as the learners of its parts, on one design.
 
     Boosting is a long chain of short steps, forests are a few heavy ones. Beside boosting, forest parts leave one
-    core free, so that it need not queue behind them; the models do not depend on the order.
+    core free, so that it need not queue behind them; the models do not depend on the order. Finished ensembles
+    are saved in the shared work folder, and an equal fit takes them from there.
     """
-    from lanecast.session import checkpoint_dir
+    from lanecast.session import work_root
 
-    checkpoint_dir(train.sparkSession)
+    saved = f"{work_root(train.sparkSession)}/ensembles"
     learners = [learner for parts in ensembles.values() for learner in parts]
     at_once = len(learners)
     if any(isinstance(learner, GBTRegressor) for learner in learners):
@@ -356,9 +339,10 @@ def fit_ensembles(
     pre = (preprocessor or FeaturePreprocessor.fit(train, names, scale=False)).unscaled()
     design = _tree_design(train, pre)
     try:
+        store = EnsembleStore(saved, checksum(design, FEATURES_COL, "_label"))
         with ThreadPoolExecutor(1) as chain, ThreadPoolExecutor(at_once) as forests:
             running = {
-                name: [(chain if isinstance(e, GBTRegressor) else forests).submit(e.fit, design) for e in parts]
+                name: [(chain if isinstance(e, GBTRegressor) else forests).submit(store.fit, e, design) for e in parts]
                 for name, parts in ensembles.items()
             }
             return {name: TreeModel(pre, [job.result() for job in jobs]) for name, jobs in running.items()}
@@ -411,12 +395,8 @@ def gradient_boosting(setting: str = "default") -> list[GBTRegressor]:
 
 def ridge_path_predictions(path: list[RidgeLogModel], df: DataFrame) -> DataFrame:
     """Adds `prediction_<i>` (floored rate) for every ridge of a path sharing one preprocessor, in one pass."""
-    design = path[0].preprocessor.transform(df)
-    for i, m in enumerate(path):
-        design = m.linear.copy().setPredictionCol(f"_log_{i}").transform(design)
-    return design.withColumns(
-        {f"prediction_{i}": floor_prediction(F.expm1(F.col(f"_log_{i}"))) for i in range(len(path))}
-    ).drop(FEATURES_COL, *[f"_log_{i}" for i in range(len(path))])
+    fits = {f"prediction_{i}": model.linear for i, model in enumerate(path)}
+    return with_linear_rates(path[0].preprocessor.transform(df), fits).drop(FEATURES_COL)
 
 
 def predictions(model, holdout: DataFrame) -> DataFrame:
@@ -450,9 +430,9 @@ class PriceModelBundle:
     def save(self, path: str) -> None:
         spark = self.cleaning.daily.sparkSession
         self.cleaning.save(f"{path}/cleaning")
-        self.ridge.linear.write().overwrite().save(f"{path}/ridge")
         meta = {
             "preprocessor": self.ridge.preprocessor.to_json(),
+            "linear": asdict(self.ridge.linear),
             "alpha": self.ridge.alpha,
             "training_rows": self.training_rows,
             "training_start": self.training_start,
@@ -466,7 +446,7 @@ class PriceModelBundle:
     def load(cls, spark: SparkSession, path: str) -> "PriceModelBundle":
         meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
         pre = FeaturePreprocessor.from_json(meta["preprocessor"])
-        ridge = RidgeLogModel(pre, LinearRegressionModel.load(f"{path}/ridge"), meta["alpha"])
+        ridge = RidgeLogModel(pre, LinearFit(**meta["linear"]), meta["alpha"])
         return cls(
             CleaningStatistics.load(spark, f"{path}/cleaning"),
             ridge,

@@ -202,9 +202,11 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     fitted = {}
     with models.kept_training_rows(model_fold(spark, folder)) as fold:
         pre = models.FeaturePreprocessor.fit(fold.train, fold.features)
-        for group, parts in FEATURE_GROUPS.items():
-            kept = [n for n in fold.features if not any(part in n for part in parts)]
-            fitted[group] = models.fit_ridge_path(fold.train, kept, [models.FINAL_ALPHA], pre.only(kept))[0]
+        products = models.log_rate_products(fold.train, pre)
+    for group, parts in FEATURE_GROUPS.items():
+        kept = [n for n in fold.features if not any(part in n for part in parts)]
+        linear = products.ridge(kept, models.FINAL_ALPHA)
+        fitted[group] = models.RidgeLogModel(pre.only(kept), linear, models.FINAL_ALPHA)
     scores = _scores([(group, models.predictions(m, fold.holdout)) for group, m in fitted.items()])
     sizes = spark.createDataFrame([(g, len(m.preprocessor.features)) for g, m in fitted.items()], "model string, features int")
     return scores.join(sizes, "model").select(

@@ -46,7 +46,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for what jobs write: `lanecast.output.dir`, else one in the checkpoint folder."""
+    checkpoints = checkpoint_dir(spark)
+    return (spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoints}/lanecast-output").rstrip("/")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of `job`, under `lanecast.output.dir` or the checkpoint folder."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark) + "/lanecast-output"
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    """A new folder for one run of `job` under the work root."""
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
