@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from lanecast.plans import approximate, audit, evaluation, exploration, market, modelling, preparation, streams, submission
+from lanecast.plans import approximate, audit, csv_files, evaluation, exploration, market, modelling, preparation, streams, submission
 
-MODULES = [audit, preparation, evaluation, exploration, market, modelling, submission, approximate, streams]
+MODULES = [audit, preparation, evaluation, exploration, market, modelling, submission, approximate, streams, csv_files]
 
 
 def jobs() -> dict:

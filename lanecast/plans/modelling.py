@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.columns import floor_prediction
 from lanecast.operators import evaluation, folds, market, models
-from lanecast.operators.checks import check_predictions, enforce
+from lanecast.operators.checks import check_predictions, check_scenario, enforce
 from lanecast.operators.quantiles import exact_quantiles
 from lanecast.plans.common import coerced
 from lanecast.plans.evaluation import baseline_scores
@@ -434,15 +434,16 @@ def price_scenarios(
 
 
 def december_scenario_forecast(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
-    """Prices every scenario lane for each December day; writes the CSV and the chart data."""
+    """Prices every scenario lane for each December day, checks the result, writes the CSV and the chart data."""
     training = folds.final_training_rows(coerced(spark, folder))
     bundle = final_model(spark, folder, bundle_path)
     scenarios = read_table(spark, folder, "scenario_inputs")
     out = output_dir(spark, "december_scenario_forecast")
     lookup = _looked_up(training, scenario_cities(scenarios), out)
     priced = price_scenarios(bundle, training, scenarios, lookup)
-    priced.write.mode("overwrite").parquet(f"{out}/priced")
+    priced.orderBy("scenario_id", "date").write.mode("overwrite").parquet(f"{out}/priced")
     result = spark.read.parquet(f"{out}/priced")
+    enforce(check_scenario(result, scenarios))
     write_csv(result.orderBy("scenario_id", "date"), f"{out}/scenarios_csv")
     chart = result.select("scenario_id", "date", "predicted_rate").orderBy("scenario_id", "date")
     chart.write.mode("overwrite").parquet(f"{out}/chart_data")
