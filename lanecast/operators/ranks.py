@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from lanecast.session import output_dir
 
 
-def counted_before(df: DataFrame, groups: list[str], order: list[Column], size: str | None = None) -> DataFrame:
+def counted_before(
+    df: DataFrame, groups: list[str], order: list[Column], size: str | None = None, sizes: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds `_before`: how many rows, or how much of `size`, come earlier within the group.
 
+    With `sizes` it adds `_before_<size>` for each of several columns instead, from the same sort.
+
     `order` has to be free of ties. The sorted rows are read back from files, since sorting them twice could cut
     the ranges in different places.
     """
@@ -24,25 +28,19 @@ def counted_before(df: DataFrame, groups: list[str], order: list[Column], size:
     path = f"{output_dir(spark, 'sorted_rows')}/rows"
     df.orderBy(*groups, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    amount = F.col(size) if size else F.lit(1)
+    amounts = {f"_before_{s}": F.col(s) for s in sizes} or {"_before": F.col(size) if size else F.lit(1)}
 
     def running(partition: list[str], by: list, value: Column) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    offsets = rows.groupBy("_part", *groups).agg(F.sum(amount).alias("_n_part")).select(
-        "_part", *groups, running(groups, ["_part"], F.col("_n_part")).alias("_offset")
+    totals = rows.groupBy("_part", *groups).agg(*(F.sum(x).alias(f"_n{name}") for name, x in amounts.items()))
+    offsets = totals.select(
+        "_part", *groups, *(running(groups, ["_part"], F.col(f"_n{name}")).alias(f"_offset{name}") for name in amounts)
     )
     return (
-        rows.withColumn("_local", running(["_part", *groups], order, amount))
+        rows.withColumns({name: running(["_part", *groups], order, x) for name, x in amounts.items()})
         .join(offsets, ["_part", *groups])
-        .withColumn("_before", F.col("_local") + F.col("_offset"))
-        .drop("_part", "_local", "_offset")
+        .withColumns({name: F.col(name) + F.col(f"_offset{name}") for name in amounts})
+        .drop("_part", *(f"_offset{name}" for name in amounts))
     )
-
-
-def average_ranks(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Distinct `(groups..., value)` with `rank`: 1-based rank, ties sharing the average of their ranks."""
-    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    placed = counted_before(counts, groups, [F.col(value)], "_n")
-    return placed.select(*groups, value, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias("rank"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanecast.functions.columns import distance_band, haversine_miles, parse_date, weight_band
 from lanecast.functions.stats import median, quantiles
 from lanecast.operators import checks, cleaning, explore, features, folds, models, profile
-from lanecast.operators.ranks import average_ranks
+from lanecast.operators.ranks import counted_before
 from lanecast.sources.ingest import split_ingest
 from lanecast.sources.tables import LOADS_SCHEMA
 
@@ -196,7 +196,8 @@ def test_value_ranks_have_no_gaps_when_spark_sorts_anew_for_each_use(spark):
     assert tuple(ranks) == (1, 200_000, 200_000)
 
 
-def test_average_ranks_share_ties_and_keep_groups_apart(spark):
-    rows = [("a", 3.0), ("a", 1.0), ("a", 3.0), ("a", 7.0), ("b", 2.0)]
-    got = {(r.g, r.x): r["rank"] for r in average_ranks(spark.createDataFrame(rows, "g string, x double"), ["g"], "x").collect()}
-    assert got == {("a", 1.0): 1.0, ("a", 3.0): 2.5, ("a", 7.0): 4.0, ("b", 2.0): 1.0}
+def test_running_sums_of_several_columns_keep_groups_apart(spark):
+    rows = [("a", 3.0, 2, 0), ("a", 1.0, 1, 5), ("a", 7.0, 4, 1), ("b", 2.0, 9, 9)]
+    placed = counted_before(spark.createDataFrame(rows, "g string, x double, n int, m int"), ["g"], [F.col("x")], sizes=("n", "m"))
+    got = {(r.g, r.x): (r._before_n, r._before_m) for r in placed.collect()}
+    assert got == {("a", 1.0): (0, 0), ("a", 3.0): (1, 5), ("a", 7.0): (3, 5), ("b", 2.0): (0, 0)}
