@@ -1,4 +1,4 @@
-"""Exact removal of long byte strings that occur more than once, by bucket refinement of sampled suffixes.
+"""Exact removal of long byte strings that occur more than once, by hashes of anchors and byte ranges.
 
 A suffix array would sort a suffix for every byte of the corpus. Here only some suffixes are
 sampled, and buckets of equal prefixes are refined only as far as the question needs:
