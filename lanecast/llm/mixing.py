@@ -3,23 +3,28 @@
 A classifier learned from a labelled table gives each document a posterior over the domains
 instead of one label. Nonnegative rates per document are then fitted by least squares, so that the
 rates' expected token totals match the targets while each rate stays as close to one as it can.
+Token ids serve twice: they are counted for the totals, and they are what the classifier looks at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lanecast.llm.common import shared_copy, whole_text
-from lanecast.llm.tokens import token_counts
+from lanecast.llm.common import shared_copy
+from lanecast.llm.tokens import text_encoder
 
-FEATURES = 1 << 16
+#: Token ids share so many features; ids of larger vocabularies wrap around.
+TOKEN_FEATURES = 1 << 16
+FEATURES = TOKEN_FEATURES + 3 * 11
+PUNCTUATION = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8)
 #: The classifier learns from at most so many labelled documents, taken in the order of a hash of their ids.
 TRAINING_ROWS = 20_000
 #: Every task of a training step sends a full gradient to the driver, so there are few.
@@ -29,22 +34,54 @@ CLOSENESS = 5e-3
 MOST_STEPS = 40
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add `n_words`, and `features`: which words `__text` has, and how repetitive, loud and symbol-laden it is."""
-    text = F.col("__text")
-    rows = rows.withColumn("__words", F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != ""))
-    rows = rows.withColumn("__distinct", F.array_distinct("__words")).withColumn("n_words", F.size("__words").cast("long"))
+def text_features(text: str, ids: np.ndarray) -> np.ndarray:
+    """The features a text has, in ascending order: its tokens, and how repetitive, loud and symbol-laden it is."""
+    tokens = np.unique(ids % TOKEN_FEATURES)
+    characters = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
+    parts = np.array([len(tokens), characters[ord("A") : ord("Z") + 1].sum(), characters[PUNCTUATION].sum()])
+    wholes = np.array([len(ids), characters.sum(), len(ids)])
+    tenths = np.minimum(10 * parts // np.maximum(wholes, 1), 10)
+    return np.concatenate([tokens, TOKEN_FEATURES + 11 * np.arange(3) + tenths])
 
-    def tenths(name: str, part: Column, whole: Column) -> Column:
-        return F.concat(F.lit(f"{name}:"), F.floor(10 * part / F.greatest(whole, F.lit(1))).cast("string"))
 
-    shape = F.array(
-        tenths("distinct", F.size("__distinct"), F.size("__words")),
-        tenths("upper", F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")), F.length(text)),
-        tenths("symbols", F.length(F.regexp_replace(text, r"[^\p{Punct}]+", "")), F.size("__words")),
-    )
-    rows = rows.withColumn("__words", F.concat("__distinct", shape)).drop("__distinct")
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="__words", outputCol="features").transform(rows)
+def _training_rows(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """`features` and `label` of rows with `text` and `label`."""
+
+    def vector(text):
+        found = text_features(text or "", np.frombuffer(text_encoder(tokenizer).ids(text or ""), "<u4"))
+        return Vectors.sparse(FEATURES, found, np.ones(len(found)))
+
+    return texts.select(F.udf(vector, VectorUDT())("text").alias("features"), "label")
+
+
+def _scored(
+    docs: DataFrame, keep: Sequence[str], text: str, tokenizer: str, weights: np.ndarray | None, intercepts: np.ndarray
+) -> DataFrame:
+    """The `keep` columns, named by their place, with `n_tokens` and `posterior` (null without weights)."""
+    sent = [*keep, *([] if text in keep else [text])]
+    rows = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(sent)))
+    added = [T.StructField("n_tokens", T.LongType()), T.StructField("posterior", T.ArrayType(T.DoubleType()))]
+    schema = T.StructType(rows.schema.fields[: len(keep)] + added)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)  # features x domains
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, learned = text_encoder(tokenizer), shared.value
+        for batch in batches:
+            n_tokens, posteriors = [], []
+            for value in batch.column(sent.index(text)):
+                value = value.as_py() or ""
+                ids = np.frombuffer(encoder.ids(value), "<u4")
+                n_tokens.append(len(ids))
+                if learned is None:
+                    posteriors.append(None)
+                    continue
+                margins = learned[text_features(value, ids)].sum(axis=0) + intercepts
+                likely = np.exp(margins - margins.max())
+                posteriors.append(likely / likely.sum())
+            columns = [pa.array(n_tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(batch.columns[: len(keep)] + columns, names=schema.names)
+
+    return rows.mapInArrow(score, schema)
 
 
 def fit_rates(rows: DataFrame, targets: list[float]) -> np.ndarray:
@@ -95,16 +132,19 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     result: str = "mix",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every row of `docs` with a struct column `result` (which replaces a column of that name).
+    """Every row of `docs`, or its `keep` columns, with a struct column `result` (which replaces one of that name).
 
     `labelled` has the id column and `domain`, one of the keys of `targets`; other domains and
-    nulls are not learned from. The fields are `n_words`, `posterior` (in the order of `targets`)
+    nulls are not learned from. The fields are `n_tokens`, `posterior` (in the order of `targets`)
     and `rate`, how often the document should be seen. The targets are shares of the tokens that
     the file `tokenizer` makes of the texts. Null and empty texts are judged by their
-    lack of words; repeated rows count each. Without any labelled document all rates are 1.
+    lack of tokens; repeated rows count each. Without any labelled document all rates are 1 and
+    posteriors are null.
     """
     domains = list(targets)
+    keep = [c for c in keep or docs.columns if c != result]
     known = (
         labelled.select(F.col(doc_id).alias("__id"), F.array_position(F.lit(domains), F.col("domain")).alias("__at"))
         .where("__at > 0 AND __id IS NOT NULL")
@@ -113,27 +153,20 @@ def mix(
         .orderBy(F.xxhash64("__id"))
         .limit(TRAINING_ROWS)
     )
-    rows = docs.select(
-        F.struct(*(F.col(c) for c in docs.columns)).alias("__row"),
-        F.col(doc_id).alias("__id"),
-        whole_text(text).alias("__text"),
-    )
-    sample = rows.drop("__row").join(F.broadcast(known), "__id")  # at most TRAINING_ROWS rows
-    sample = shared_copy(_with_features(sample).select("features", "label"), "labelled-features")
-    kept = [F.col("__row")[c].alias(c) for c in docs.columns if c != result]
-    if sample.isEmpty():
-        alone = F.struct(F.lit(None).cast("long"), F.lit(None).cast("array<double>"), F.lit(1.0))
-        return rows.select(*kept, alone.cast("struct<n_words:long,posterior:array<double>,rate:double>").alias(result))
-    model = LogisticRegression(maxIter=40, regParam=1e-3, standardization=False, family="multinomial").fit(
-        sample.coalesce(TRAINING_TASKS)
-    )
-    scored = model.transform(_with_features(rows))
-    scored = scored.select("__row", "n_words", vector_to_array("probability").alias("posterior"), "__text")
-    scored = token_counts(scored, tokenizer, ("__row", "n_words", "posterior"), "__text").drop("n_bytes")
-    scored = shared_copy(scored, "scored")
-    coefficients = fit_rates(scored.select("n_tokens", "posterior"), list(targets.values()))
-    verdict = F.struct("n_words", "posterior", rate_of(coefficients).alias("rate"))
-    return scored.select(*kept, verdict.alias(result))
+    sample = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text"))
+    sample = sample.join(F.broadcast(known), "__id")  # at most TRAINING_ROWS rows
+    sample = shared_copy(_training_rows(sample, tokenizer), "labelled-features")
+    weights, intercepts = None, np.zeros(0)
+    if not sample.isEmpty():
+        model = LogisticRegression(maxIter=40, regParam=1e-3, standardization=False, family="multinomial").fit(
+            sample.coalesce(TRAINING_TASKS)
+        )
+        weights = np.ascontiguousarray(model.coefficientMatrix.toArray().T)
+        intercepts = np.minimum(model.interceptVector.toArray(), 1e6)  # infinite where all labels are the same
+    scored = shared_copy(_scored(docs, keep, text, tokenizer, weights, intercepts), "scored")
+    rate = F.lit(1.0) if weights is None else rate_of(fit_rates(scored, list(targets.values())))
+    verdict = F.struct("n_tokens", "posterior", rate.alias("rate"))
+    return scored.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(keep)), verdict.alias(result))
 
 
 def times_seen(rate: Column, *key: str) -> Column:

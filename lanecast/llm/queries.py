@@ -117,9 +117,9 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is good, poor or toxic, and the rate at which a mixture should use it."""
     labelled = labelled_domains(read_corpus(spark, folder, "labels"))
-    mixed = mix(read_corpus(spark, folder), labelled, DOMAIN_SHARES, word_tokenizer())
+    mixed = mix(read_corpus(spark, folder), labelled, DOMAIN_SHARES, word_tokenizer(), keep=["doc_id"])
     posteriors = [F.get("mix.posterior", F.lit(i)).alias(f"p_{name}") for i, name in enumerate(DOMAIN_SHARES)]
-    return mixed.select("doc_id", "mix.n_words", *posteriors, "mix.rate")
+    return mixed.select("doc_id", "mix.n_tokens", *posteriors, "mix.rate")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,8 @@ def test_held_out_documents_get_rates_that_meet_the_targets(corpus):
     best = [list(TARGETS)[int(np.argmax(r.mix.posterior))] for r in rows]
     assert np.mean([a == r.domain for a, r in zip(best, rows)]) > 0.9
     every = mix(corpus, known, TARGETS, word_tokenizer()).select("mix.*").collect()
-    words = np.array([r.n_words * r.rate for r in every])
-    shares = words @ np.array([r.posterior for r in every]) / sum(r.n_words for r in every)
+    tokens = np.array([r.n_tokens * r.rate for r in every])
+    shares = tokens @ np.array([r.posterior for r in every]) / sum(r.n_tokens for r in every)
     assert np.abs(shares - list(TARGETS.values())).max() < 0.05
     assert min(r.rate for r in every) >= 0
 
@@ -57,10 +57,25 @@ def test_targets_are_shares_of_tokens(corpus):
 
 def test_mixing_without_labels_or_rows(corpus):
     nobody = corpus.select("doc_id", "domain").limit(0)
-    assert {r.rate for r in mix(corpus, nobody, TARGETS, word_tokenizer()).select("mix.rate").collect()} == {1.0}
+    rows = mix(corpus, nobody, TARGETS, word_tokenizer()).select("mix.*").collect()
+    assert {(r.posterior, r.rate) for r in rows} == {(None, 1.0)} and min(r.n_tokens for r in rows) > 0
     assert mix(corpus.limit(0), corpus, TARGETS, word_tokenizer()).count() == 0
 
 
+def test_mixing_odd_rows(spark, corpus):
+    # Null, empty and repeated rows, columns named like the operator's own, and labels of one domain only.
+    extra = [(900, None, 7), (901, "", 7), (901, "", 7), (None, "??? " * 5000, None)]
+    docs = corpus.selectExpr("doc_id", "text", "1 AS c0").union(spark.createDataFrame(extra, "doc_id long, text string, c0 int"))
+    docs = docs.withColumns({"n_tokens": F.lit("x"), "mix": F.lit("old")})
+    for known in (corpus, corpus.where("domain = 'poor'")):
+        mixed = mix(docs, known.select("doc_id", "domain"), TARGETS, word_tokenizer())
+        assert sorted(mixed.columns) == sorted(docs.columns)
+        rows = mixed.where("doc_id IS NULL OR doc_id >= 900").collect()
+        assert sorted(r.mix.n_tokens > 0 for r in rows) == [False, False, False, True]
+        assert {(r.n_tokens, r.c0) for r in rows} == {("x", 7), ("x", None)}
+        assert all(abs(sum(r.mix.posterior) - 1) < 1e-9 and r.mix.rate >= 0 for r in rows)
+
+
 def test_rounded_rates_keep_expected_totals(spark):
     rows = spark.range(20000).withColumn("rate", F.expr("element_at(array(0D, 0.3D, 1D, 2.6D), int(id % 4) + 1)"))
     seen = rows.groupBy("rate").agg(F.avg(times_seen(F.col("rate"), "id")).alias("mean")).collect()
