@@ -85,13 +85,16 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None)
 
     Each section is flattened into metric rows with the value as text, so every
     profile fits one schema. The report is written as JSON under `out` (a new
-    folder under the session's output folder by default) and read back.
+    folder under the session's output folder by default) and read back. Beside it,
+    each profile is a Parquet table of its own, named for its section.
     """
     from lanecast.session import output_dir
 
     out = out or output_dir(spark, "data_quality_audit")
     frames = []
     for section, df in audit_sections(spark, folder).items():
+        df.write.mode("overwrite").parquet(f"{out}/{section}")
+        df = spark.read.schema(df.schema).parquet(f"{out}/{section}")
         key_cols = [c for c in ("dataset", "column", "role", "rank") if c in df.columns]
         metric_cols = [c for c in df.columns if c not in key_cols]
         item_cols = [c for c in key_cols if c != "dataset"]

@@ -99,6 +99,13 @@ def ingest_loads(spark: SparkSession, folder: str) -> DataFrame:
     return typed
 
 
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ingest of the labelled loads; returns how many rows were read, kept, and set aside per failed guard."""
+    out = output_dir(spark, "ingest_loads")
+    ingest.ingest_loads(spark, table_path(folder, "loads"), out)
+    return spark.read.parquet(f"{out}/report")
+
+
 def clean_training_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Fits cleaning on all usable labelled rows, saves the statistics, writes and returns the cleaned table."""
     usable = ingested(spark, folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.operators.cleaning import coerce_types, require_columns
@@ -32,23 +32,38 @@ def with_quarantine_reason(raw: DataFrame) -> DataFrame:
     return typed.withColumn("_reason", reason)
 
 
-def split_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows that pass, quarantined raw rows with `reason`). Together they are all input rows."""
-    marked = with_quarantine_reason(raw.withColumn("_raw_date", F.col("date")))
+def _marked(raw: DataFrame) -> DataFrame:
+    return with_quarantine_reason(raw.withColumn("_raw_date", F.col("date")))
+
+
+def _parts(marked: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     good = marked.filter(F.col("_reason").isNull()).drop("_reason", "_raw_date")
     bad = marked.filter(F.col("_reason").isNotNull()).withColumn("date", F.col("_raw_date")).select(
-        *raw.columns, F.col("_reason").alias("reason")
+        *columns, F.col("_reason").alias("reason")
     )
     return good, bad
 
 
+def split_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows that pass, quarantined raw rows with `reason`). Together they are all input rows."""
+    return _parts(_marked(raw), raw.columns)
+
+
 def ingest_loads(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Reads, types and guards raw loads; writes `typed` and `quarantine` Parquet tables under `out`.
+    """Reads, types and guards raw loads; writes the Parquet tables `typed`, `quarantine` and `report` under `out`.
 
-    Returns both tables read back from storage, so callers start from the
-    written data rather than the raw lineage.
+    Returns the first two read back from storage, so callers start from the written data rather
+    than the raw lineage. The report counts the rows read, the rows kept and those that failed
+    each guard; the counts are gathered while the typed rows are written, without another scan.
     """
-    good, bad = split_ingest(read_declared(spark, path))
+    raw = read_declared(spark, path)
+    marked, seen = _marked(raw), Observation("ingest")
+    failed = [F.count_if(F.col("_reason") == reason).alias(reason) for reason in QUARANTINE_REASONS]
+    counted = marked.observe(seen, F.count("*").alias("read"), F.count_if(F.col("_reason").isNull()).alias("kept"), *failed)
+    good, _ = _parts(counted, raw.columns)
+    _, bad = _parts(marked, raw.columns)
     good.write.mode("overwrite").parquet(f"{out}/typed")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    report = spark.createDataFrame(list(seen.get.items()), "measure string, rows long")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/typed"), spark.read.parquet(f"{out}/quarantine")

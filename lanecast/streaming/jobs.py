@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +55,30 @@ def _run(writer, once: bool = True):
     return query
 
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB and checkpoint only its changes.
+
+    The session's own settings return afterwards. A query that goes on from an older checkpoint
+    keeps the store that the checkpoint was begun with.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _versioned_writer(out: str):
     """foreachBatch sink that writes each batch's full result as a new version folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -155,14 +182,14 @@ def stream_scores(spark: SparkSession, bundle, source: str, out: str, checkpoint
     """Prices arriving open loads once per load id into an exactly-once Parquet file sink.
 
     Seen ids are kept in the streaming deduplication state (partitioned by id),
-    so a repeated or replayed row adds nothing.
+    so a repeated or replayed row adds nothing. The ids never expire, so the state
+    lies on the executors' disks rather than in their memory.
     """
     stream = coerce_types(read_stream(spark, source, OPEN_LOADS_SCHEMA, files_per_batch)).dropDuplicates(["load_id"])
     priced = bundle.score(stream).select("load_id", "predicted_rate")
-    return _run(
-        priced.writeStream.format("parquet").option("path", f"{out}/predictions").option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = priced.writeStream.format("parquet").option("path", f"{out}/predictions")
+    with _state_on_disk(spark):
+        return _run(writer.option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 PREDICTION_SCHEMA = "load_id string, predicted_rate double"

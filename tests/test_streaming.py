@@ -107,6 +107,11 @@ def test_stream_scores_equal_batch_scores(spark, workdir):
     _feed(source, chunks, 4, start=2)
     pq.write_table(chunks[0], os.path.join(source, "part-repeat.parquet"))  # the first rows arrive again
     jobs.stream_scores(spark, bundle, source, out, ck, files_per_batch=1)
+    _drop_last_commit(ck)
+    jobs.stream_scores(spark, bundle, source, out, ck, files_per_batch=1)
+    with open(os.path.join(ck, "offsets", "0")) as begun:
+        assert "RocksDBStateStoreProvider" in begun.read()
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
     got = spark.read.schema(jobs.PREDICTION_SCHEMA).parquet(os.path.join(out, "predictions"))
     want = price_open_loads(bundle, read_table(spark, folder, "open_loads"))
     assert got.count() == got.select("load_id").distinct().count()
