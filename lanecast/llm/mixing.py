@@ -8,6 +8,7 @@ Token ids serve twice: they are counted for the totals, and they are what the cl
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -24,7 +25,8 @@ from lanecast.llm.tokens import text_encoder
 #: Token ids share so many features; ids of larger vocabularies wrap around.
 TOKEN_FEATURES = 1 << 16
 FEATURES = TOKEN_FEATURES + 3 * 11
-PUNCTUATION = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8)
+#: 1 for the bytes of capital letters, 2 for those of punctuation, 0 for others.
+BYTE_KINDS = bytes(1 if chr(x) in string.ascii_uppercase else 2 if chr(x) in string.punctuation else 0 for x in range(256))
 #: The classifier learns from at most so many labelled documents, taken in the order of a hash of their ids.
 TRAINING_ROWS = 20_000
 #: Every task of a training step sends a full gradient to the driver, so there are few.
@@ -36,12 +38,12 @@ MOST_STEPS = 40
 
 def text_features(text: str, ids: np.ndarray) -> np.ndarray:
     """The features a text has, in ascending order: its tokens, and how repetitive, loud and symbol-laden it is."""
-    tokens = np.unique(ids % TOKEN_FEATURES)
-    characters = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
-    parts = np.array([len(tokens), characters[ord("A") : ord("Z") + 1].sum(), characters[PUNCTUATION].sum()])
-    wholes = np.array([len(ids), characters.sum(), len(ids)])
-    tenths = np.minimum(10 * parts // np.maximum(wholes, 1), 10)
-    return np.concatenate([tokens, TOKEN_FEATURES + 11 * np.arange(3) + tenths])
+    tokens = np.sort(ids.astype(np.uint16), kind="stable")  # sixteen bits: TOKEN_FEATURES
+    tokens = np.append(tokens[:-1][tokens[1:] != tokens[:-1]], tokens[-1:])
+    kinds = text.encode().translate(BYTE_KINDS)
+    shares = [(len(tokens), len(ids)), (kinds.count(1), len(kinds)), (kinds.count(2), len(ids))]
+    shape = [TOKEN_FEATURES + 11 * i + min(10 * part // max(whole, 1), 10) for i, (part, whole) in enumerate(shares)]
+    return np.concatenate([tokens, shape])
 
 
 def _training_rows(texts: DataFrame, tokenizer: str) -> DataFrame:
@@ -75,7 +77,7 @@ def _scored(
                 if learned is None:
                     posteriors.append(None)
                     continue
-                margins = learned[text_features(value, ids)].sum(axis=0) + intercepts
+                margins = learned.take(text_features(value, ids), axis=0).sum(axis=0) + intercepts
                 likely = np.exp(margins - margins.max())
                 posteriors.append(likely / likely.sum())
             columns = [pa.array(n_tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))]

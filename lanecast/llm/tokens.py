@@ -9,6 +9,7 @@ tokens fails the probe in `_cuts_at_space` and gets whole texts instead.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from lanecast.llm.common import whole_text
 
 SLICE_CHARS = 1 << 20
 BATCH_CHARS = 1 << 20
-#: A worker forgets the pieces it knows once there are more than this, or once they have more characters.
+#: Characters that may stand between pieces encoded as one text.
+SEPARATORS = "§¶¤~|"
+#: A worker knows at most about so many pieces of so many characters; those not met for long are forgotten.
 KNOWN_PIECES = 1_000_000
 KNOWN_CHARS = 32_000_000
 
@@ -49,22 +52,58 @@ class TextEncoder:
         self._limit = known_pieces
         self._known: dict[str, bytes] = {"": b""}
         self._known_chars = 0
+        self._older: dict[str, bytes] = {}
         self.by_piece = self._cuts_at_space()
+        self._separator, self._separator_id = self._find_separator() if self.by_piece else (None, None)
 
     def _cuts_at_space(self) -> bool:
         whole, *parts = self._encode(["Ab, c\n  de 1", "Ab,", "c", "de", "1"])
         return whole == [x for part in parts for x in part]
 
+    def _find_separator(self) -> tuple[str | None, int | None]:
+        """A character that is one token of its own, not one that unknown characters share; none if there is none."""
+        found = self._encode(list(SEPARATORS))
+        for character, ids in zip(SEPARATORS, found):
+            if len(ids) == 1 and found.count(ids) == 1:
+                return character, ids[0]
+        return None, None
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids. One text with separators takes half the time of a text for each piece.
+
+        If there are more separators among its ids than were put in, a piece has one too, and all are encoded singly.
+        """
+        if self._separator:
+            ids = np.array(self._encode([f" {self._separator} ".join(pieces)])[0], "<u4")
+            ends = np.flatnonzero(ids == self._separator_id)
+            if len(ends) == len(pieces) - 1:
+                encoded, ends = ids.tobytes(), (4 * ends).tolist()
+                return [encoded[i:j] for i, j in zip([0, *(x + 4 for x in ends)], [*ends, len(encoded)])]
+        return [array("I", x).tobytes() for x in self._encode(pieces)]
+
     def _learn(self, pieces: list[str]) -> None:
-        """Encode unseen pieces in batches of about equal size."""
+        """Take over pieces known for longer, and encode the rest in batches of about equal size.
+
+        Those with a separator are encoded apart from the others.
+        """
+        if self._older:
+            met = {x: self._older[x] for x in pieces if x in self._older}
+            self._known.update(met)
+            self._known_chars += sum(map(len, met))
+            pieces = [x for x in pieces if x not in met]
+        if self._separator:
+            marked = [x for x in pieces if self._separator in x]
+            if marked:
+                self._known.update(zip(marked, (array("I", x).tobytes() for x in self._encode(marked))))
+                self._known_chars += sum(map(len, marked))
+                pieces = [x for x in pieces if self._separator not in x]
         start = size = 0
         for end, piece in enumerate(pieces, 1):
             size += len(piece)
-            self._known_chars += len(piece)
             if size >= BATCH_CHARS or end == len(pieces):
                 batch = pieces[start:end]
-                for key, ids in zip(batch, self._encode(batch)):
-                    self._known[key] = np.array(ids, "<u4").tobytes()
+                self._known.update(zip(batch, self._encode_pieces(batch)))
+                self._known_chars += size
                 start, size = end, 0
 
     def _slices(self, text: str) -> Iterator[str]:
@@ -88,8 +127,8 @@ class TextEncoder:
             try:
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
             except KeyError:
-                if len(self._known) > self._limit or self._known_chars > KNOWN_CHARS:
-                    self._known, self._known_chars = {"": b""}, 0
+                if 2 * len(self._known) > self._limit or 2 * self._known_chars > KNOWN_CHARS:
+                    self._older, self._known, self._known_chars = self._known, {"": b""}, 0
                 self._learn([x for x in dict.fromkeys(pieces) if x not in self._known])
                 out.append(b"".join(map(self._known.__getitem__, pieces)))
         return b"".join(out)

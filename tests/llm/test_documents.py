@@ -65,6 +65,16 @@ def test_long_texts_and_a_full_cache_change_nothing(texts, monkeypatch):
         assert small.ids(text) == usual.ids(text)
 
 
+def test_pieces_with_separators_keep_their_tokens():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library = TextEncoder(path), Tokenizer.from_file(path)
+    # Made-up pieces: separators alone, doubled and inside words, unknown characters, joining marks.
+    for text in ["a § b", "§", "§§ ¶ x§y ~|~", "\U0010ffff § \u0301a \u2063 b", "x\u00a0y \u3000 z\x0b\x85w", "<s> </s> § [UNK]"]:
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_gaps(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(documents(texts + texts[:9]), path, 64, 1).checkpoint()
