@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from lanecast.operators import quantiles
 from lanecast.operators.quantiles import exact_medians, exact_order_statistics, exact_quantiles
 
 
@@ -55,3 +56,19 @@ def test_order_statistics_are_values_of_the_table(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 31)], "v double")
     got = {r.prob: r.quantile for r in exact_order_statistics(df, [], "v", [0.1, 0.5, 0.7]).collect()}
     assert got == {0.1: 3.0, 0.5: 15.0, 0.7: 21.0}
+
+
+def test_whole_columns_are_ranked_exactly_without_a_row_for_every_value(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(rng.gauss(0, 1), float(i % 2), rng.choice([None, 7.0, rng.random()]), None) for i in range(60_001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(4)
+    exploded = []
+    ranked = quantiles._ranked
+    monkeypatch.setattr(quantiles, "_ranked", lambda values, brackets: exploded.extend(
+        b.inside for b in brackets.values() if b.high - b.low < 0.5) or ranked(values, brackets))
+    found = exact_medians(df, {c: df[c] for c in df.columns}).first()
+    for i, c in enumerate("abc"):
+        assert found[c] == np.median([r[i] for r in rows if r[i] is not None])
+    assert found["d"] is None
+    assert exploded and max(exploded) < 2000
+    assert exact_medians(df, {"d": df["d"]}).count() == 0
