@@ -375,24 +375,16 @@ def id_alignment(candidate: DataFrame, template: DataFrame, key: str = "load_id"
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, in column order: type, missing values and distinct values with missing counted as one."""
     fields = df.schema.fields
-    values = df.select(
-        *[
-            (nan_to_null(F.col(f.name)) if isinstance(f.dataType, FLOAT_TYPES) else F.col(f.name)).alias(f"_v{i}")
-            for i, f in enumerate(fields)
-        ]
-    )
-    agg = values.agg(
-        *[count_if(F.col(f"_v{i}").isNull()).alias(f"_m{i}") for i in range(len(fields))],
-        *[F.count_distinct(F.col(f"_v{i}")).cast("bigint").alias(f"_d{i}") for i in range(len(fields))],
-    )
-    structs = [
-        F.struct(
-            F.lit(i).alias("_order"),
-            F.lit(f.name).alias("feature"),
-            F.lit(dtype_name(f.dataType)).alias("dtype"),
-            F.col(f"_m{i}").alias("missing"),
-            (F.col(f"_d{i}") + F.when(F.col(f"_m{i}") > 0, 1).otherwise(0)).cast("bigint").alias("unique_values"),
+    # Each column is grouped on its own: a task then holds distinct values of one column, not of all.
+    counted = []
+    for i, f in enumerate(fields):
+        value = nan_to_null(F.col(f.name)) if isinstance(f.dataType, FLOAT_TYPES) else F.col(f.name)
+        distinct = df.select(value.alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+        missing = F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+        counted.append(
+            distinct.agg(missing.alias("missing"), F.count(F.lit(1)).cast("bigint").alias("unique_values")).select(
+                F.lit(i).alias("_order"), F.lit(f.name).alias("feature"), F.lit(dtype_name(f.dataType)).alias("dtype"),
+                "missing", "unique_values",
+            )
         )
-        for i, f in enumerate(fields)
-    ]
-    return agg.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*").orderBy("_order").drop("_order")
+    return reduce(DataFrame.unionAll, counted).orderBy("_order").drop("_order")
