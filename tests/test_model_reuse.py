@@ -86,3 +86,24 @@ def test_equal_fits_are_taken_from_the_store(spark, tmp_path, monkeypatch):
         assert again.fit(learner, design).toDebugString.split("\n")[1:] == model.toDebugString.split("\n")[1:]
     with pytest.raises(AssertionError, match="again"):
         other.fit(forest, design)
+
+
+def test_scaling_comes_with_the_products(spark):
+    random = np.random.default_rng(4)
+    x = np.column_stack([random.normal(1e6, 2, 300), random.exponential(5, 300), np.full(300, 7.0)])
+    rows = spark.createDataFrame([(*map(float, r), float(r[1])) for r in x], ["a", "b", "fixed", "posted_rate"])
+    pre, products = models.fit_products(rows, ["a", "b", "fixed"])
+    deviations = np.where(x.std(0) > 0, x.std(0), 1.0)
+    assert np.allclose([pre.scaling[n] for n in pre.features], np.column_stack([x.mean(0), deviations]), rtol=1e-9)
+    scaled = (x - x.mean(0)) / deviations
+    assert np.allclose(products.sums[:3, :3], scaled.T @ scaled, atol=1e-6)
+
+
+def test_only_model_inputs_are_kept_while_fitting(spark):
+    with models.kept_training_rows(modelling.model_fold(spark, sf_dir("sf0.001"))) as fold:
+        assert fold.train.columns == ["posted_rate", *fold.features]
+
+
+def test_error_sections_read_stored_errors(spark):
+    files = modelling.holdout_error_analysis(spark, sf_dir("sf0.001")).inputFiles()
+    assert files and all("/holdout_error_analysis/" in f for f in files)
