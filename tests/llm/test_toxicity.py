@@ -41,6 +41,16 @@ def test_held_out_texts_are_told_apart(spark, texts):
     assert toxicity(docs.limit(0), labelled).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark, texts):
+    """An insult, made up for the test, in a few long texts among many short ones, learned by several tasks."""
+    long = [(2000 + i, f"{'w1 ' * 11_000}{'quibbard' if i % 2 else ''}", i % 2) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "aa", 0.5) for i, t, _ in texts + long] + [(3000, "w5 quibbard w7", "aa", 0.5)], SCHEMA)
+    labelled = spark.createDataFrame([(i, y) for i, _, y in texts[:400] + long], "i long, y int")
+    found = {r.doc_id: r.score for r in toxicity(docs, labelled, Training(rows_per_task=150, rounds=8, epochs_per_round=12)).collect()}
+    assert found[3000] > 0.5
+    assert np.mean([(found[i] >= 0.5) == y for i, _, y in texts[400:]]) > 0.95
+
+
 def test_one_class_teaches_nothing(spark, texts):
     docs = spark.createDataFrame([(i, t, "aa", 0.5) for i, t, _ in texts[:9]], SCHEMA)
     labelled = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, toxic int")
