@@ -107,3 +107,17 @@ def test_only_model_inputs_are_kept_while_fitting(spark):
 def test_error_sections_read_stored_errors(spark):
     files = modelling.holdout_error_analysis(spark, sf_dir("sf0.001")).inputFiles()
     assert files and all("/holdout_error_analysis/" in f for f in files)
+
+
+def test_a_ridge_reads_its_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return float(x % 17)
+
+    rows = spark.range(5000, numPartitions=3).select(
+        F.udf(counted, "double")("id").alias("a"), F.sqrt("id").alias("b"), (F.col("id") + 1.0).alias("posted_rate")
+    )
+    pre, _ = models.fit_products(rows, ["a", "b"])
+    assert pre.medians["a"] == 8.0 and read.value == 5000

@@ -72,3 +72,16 @@ def test_whole_columns_are_ranked_exactly_without_a_row_for_every_value(spark, m
     assert found["d"] is None
     assert exploded and max(exploded) < 2000
     assert exact_medians(df, {"d": df["d"]}).count() == 0
+
+
+def test_whole_columns_of_any_range(spark):
+    rng = np.random.default_rng(5)
+    columns = np.column_stack([
+        rng.normal(-40, 1e-9, 30_000), np.exp(rng.uniform(-700, 700, 30_000)) * rng.choice([-1, 1], 30_000),
+        rng.choice([-1.0, -0.0, 0.0, 2.0], 30_000), np.where(rng.random(30_000) < 0.6, -np.inf, 1.0),
+    ])
+    df = spark.createDataFrame(columns.tolist(), "a double, b double, c double, d double").repartition(5)
+    wanted = [(df[c], p) for c in "abcd" for p in (0.0, 0.3, 0.5, 1.0)]
+    expected = [np.quantile(columns[:, i], p, method=m) for i in range(4) for p, m in
+                ((0.0, "lower"), (0.3, "linear" if i < 3 else "lower"), (0.5, "linear" if i < 3 else "lower"), (1.0, "lower"))]
+    assert quantiles.column_quantiles(df, wanted) == pytest.approx(expected, rel=1e-12)
