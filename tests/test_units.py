@@ -201,3 +201,20 @@ def test_running_sums_of_several_columns_keep_groups_apart(spark):
     placed = counted_before(spark.createDataFrame(rows, "g string, x double, n int, m int"), ["g"], [F.col("x")], sizes=("n", "m"))
     got = {(r.g, r.x): (r._before_n, r._before_m) for r in placed.collect()}
     assert got == {("a", 1.0): (0, 0), ("a", 3.0): (1, 5), ("a", 7.0): (3, 5), ("b", 2.0): (0, 0)}
+
+
+def test_id_order_is_checked_across_batches_and_files(spark, tmp_path):
+    ids = [f"TE-{i:06d}" for i in range(25_000)]
+    ids[10_000], ids[9_999] = ids[9_999], ids[10_000]  # at the border of two batches
+    ids[30] = ids[29]
+    for name, part in (("a", ids), ("b", ids[:3])):
+        spark.createDataFrame([(x,) for x in part], "load_id string").coalesce(1).write.parquet(f"{tmp_path}/t/{name}")
+    template = spark.read.parquet(f"{tmp_path}/t/a", f"{tmp_path}/t/b")
+    open_loads = spark.createDataFrame([(x,) for x in [*ids[5:], "TE-x", None]], "load_id string")
+    found = {r.rule: r.violations for r in checks.check_id_sequence(template, open_loads).collect()}
+    assert found == {"bad_format": 0, "not_ascending": 2, "count_mismatch": 25_003 - (24_994 + 2), "id_mismatch": 5 + 2}
+
+
+def test_more_ids_are_checked_by_more_tasks(spark):
+    ids = spark.range(1000).select(F.col("id").cast("string"))
+    assert checks.ids_by_table(ids, ids, ids_per_task=100).rdd.getNumPartitions() == 21
