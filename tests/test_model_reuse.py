@@ -121,3 +121,13 @@ def test_a_ridge_reads_its_table_once(spark):
     )
     pre, _ = models.fit_products(rows, ["a", "b"])
     assert pre.medians["a"] == 8.0 and read.value == 5000
+
+
+def test_prices_leave_the_inputs_as_they_are(spark):
+    rows = spark.range(200).select((F.col("id") % 13.0).alias("a"), F.sqrt("id").alias("b"), (F.col("id") + 1.0).alias("posted_rate"))
+    model = models.fit_ridge(rows, ["a", "b"], 1.0)
+    found = np.array(model.predict(rows).select("a", "b", "posted_rate", "predicted_rate").collect())
+    assert (found[:, :3] == np.array(rows.collect())).all()
+    scale = np.array([model.preprocessor.scaling[n] for n in ("a", "b")])
+    log = (found[:, :2] - scale[:, 0]) / scale[:, 1] @ model.linear.coefficients + model.linear.intercept
+    assert np.allclose(found[:, 3], np.maximum(np.expm1(log), 1), rtol=1e-12)
