@@ -218,3 +218,15 @@ def test_id_order_is_checked_across_batches_and_files(spark, tmp_path):
 def test_more_ids_are_checked_by_more_tasks(spark):
     ids = spark.range(1000).select(F.col("id").cast("string"))
     assert checks.ids_by_table(ids, ids, ids_per_task=100).rdd.getNumPartitions() == 21
+
+
+def test_correlation_shuffles_ranks_in_place_of_values(spark):
+    df = loads(spark, [dict(distance=d, weight=10 * d) for d in (1.0, 2.0, 3.0)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(explore.spearman_matrix(df)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = [part for part in plan.split("\n\n") if ") Exchange" in part and "_distance_weight#" in part and " rate_per_mile#" in part]
+    assert joined and not any(" distance#" in part or "[distance#" in part for part in joined)
